@@ -1,0 +1,35 @@
+"""Joins against dimension tables.
+
+A dimension such as the product catalog is joined to fact tables that may be
+very large and skewed (one product can sit on a tenth of all lines). When the
+dimension is small, broadcasting it avoids shuffling the facts at all, and a
+hot key costs nothing extra. The broadcast is only requested after the
+dimension's row count has been checked against a limit; beyond it the join
+is left to Spark, which shuffles both sides and, with adaptive execution,
+splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have to be broadcast. The catalog's rows are a code, a
+# short name and two integers, so this keeps a broadcast well under 100 MB.
+DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_when_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
+    when the table turns out to be large.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
+
+
+def rename_clashing(right: DataFrame, renames: dict[str, str]) -> DataFrame:
+    """Rename right-side columns that would clash with the left side's names."""
+    return right.withColumnsRenamed(renames)
