@@ -5,9 +5,9 @@ lower-cased, untrimmed text. The first pattern found anywhere in the text
 wins; text that no rule matches, and NULL, gets the default label.
 
 ``gender_label`` turns a rule list into one chained ``CASE WHEN`` of
-``rlike`` tests, which Spark evaluates in generated code. ``classify_gender``
-applies the same rules one value at a time in Python, for callers that want
-to register their own function as a UDF.
+``rlike`` tests, which Spark evaluates in generated code. ``make_classifier``
+builds a plain Python function applying the same rules one value at a time,
+for callers that want to run their own function as a UDF.
 """
 
 from __future__ import annotations
@@ -50,17 +50,26 @@ def gender_label(col: Column | str, rules: Rules = GENDER_RULES, default: str =
     return expr.otherwise(default)
 
 
-def classify_gender(text: str | None, rules: Rules = LEGACY_GENDER_RULES, default: str = UNKNOWN) -> str:
-    """Label one answer in plain Python; NULL gives the default label."""
-    if text is None:
+def make_classifier(rules: Rules = LEGACY_GENDER_RULES, default: str = UNKNOWN):
+    """A plain Python function that labels one answer by ``rules``; NULL gives ``default``.
+
+    The function is a closure over its rules and uses only the standard
+    library, so Spark ships it to Python workers by value: they need not
+    have this package installed.
+    """
+    frozen = tuple(rules)
+
+    def classify(text):
+        if text is None:
+            return default
+        lowered = text.lower()
+        for pattern, label in frozen:
+            if re.search(pattern, lowered):
+                return label
         return default
-    lowered = text.lower()
-    for pattern, label in rules:
-        if re.search(pattern, lowered):
-            return label
-    return default
+
+    return classify
 
 
-def legacy_gender(text: str | None) -> str:
-    """The original survey classifier, as a one-argument function for a UDF."""
-    return classify_gender(text, LEGACY_GENDER_RULES, UNKNOWN)
+# The original survey classifier, as a one-argument function for a UDF.
+legacy_gender = make_classifier(LEGACY_GENDER_RULES, UNKNOWN)
