@@ -86,8 +86,8 @@ def pagerank(
     if n == 0:
         return nodes.select(F.col(node).alias("node"), F.lit(None).cast("double").alias("rank"))
     e = edges.select(F.col(src).alias("p"), F.col(dst).alias("q"), F.col(weight).cast("double").alias("w"))
-    out_w = e.groupBy("p").agg(F.sum("w").alias("W"))
-    norm = _saved(e.join(out_w, on="p").select("p", "q", (F.col("w") / F.col("W")).alias("share")))
+    out_w = e.groupBy("p").agg(F.sum("w").alias("out_weight"))
+    norm = _saved(e.join(out_w, on="p").select("p", "q", (F.col("w") / F.col("out_weight")).alias("share")))
     base = nodes.select(F.col(node).alias("node")).distinct()
     base = base.join(out_w.select(F.col("p").alias("node"), F.lit(False).alias("dangling")), on="node", how="left")
     base = _saved(base.select("node", F.coalesce("dangling", F.lit(True)).alias("dangling")))
