@@ -22,8 +22,12 @@ _MONTH_DAY_YEAR_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]+$"
 
 
 def parse_timestamp(col: Column | str, fmt: str = INVOICE_DATE_FORMAT) -> Column:
-    """Parse text with a datetime pattern into ``timestamp_ntz``; NULL if it does not parse."""
-    return F.try_to_timestamp(as_col(col), F.lit(fmt)).cast("timestamp_ntz")
+    """Parse text with a datetime pattern into ``timestamp_ntz``; NULL if it does not parse.
+
+    The wall-clock time is kept as written, whatever the session time zone.
+    """
+    c = as_col(col)
+    return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
 
 
 def parse_date(col: Column | str, fmt: str = INVOICE_DATE_FORMAT) -> Column:

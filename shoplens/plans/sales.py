@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_date
 from shoplens.functions.money import MONEY, cents_to_money, line_cents
+from shoplens.operators.joins import broadcast_when_small
 from shoplens.operators.ranking import top_counts_with_total
+from shoplens.operators.sampling import sample_by_key, split_by_key
 from shoplens.operators.windows import running_total, top_n, top_n_per_group, trailing_total, with_previous
-from shoplens.sources.storage import run_folder
+from shoplens.sources.files import read_parquet_glob
+from shoplens.sources.storage import checkpointed, run_folder
 from shoplens.sources.tables import INVOICE_LINES, read_table
 
 DEFAULT_YEAR = 2010
@@ -134,6 +137,41 @@ def weekly_sales_summary(
     return spark.read.parquet(path).orderBy("Country", "WeekNumber")
 
 
+def merge_weekly_summary(
+    spark: SparkSession,
+    summary_path: str,
+    late_lines: DataFrame,
+    all_lines: DataFrame,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """Merge a late batch of lines into a saved weekly summary and return the new table.
+
+    Every (Country, WeekNumber) the batch touches is recomputed from
+    ``all_lines`` (the lines including the batch) and replaces or adds its
+    row; other rows stay. Recomputing instead of adding makes the merge
+    idempotent: merging the same batch twice changes nothing. Only lines of
+    touched groups are aggregated, selected by a semi join with the touched
+    keys, of which there are at most one per country and week.
+    """
+    dated_late = _dated(late_lines, "Country")
+    touched = (
+        dated_late.where(F.year("date") == year)
+        .select("Country", F.weekofyear("date").cast("int").alias("WeekNumber"))
+        .distinct()
+    )
+    touched = checkpointed(touched)
+    dated_all = _dated(all_lines, "Country", "InvoiceNo", "Quantity", "UnitPrice", "InvoiceDate").withColumn(
+        "WeekNumber", F.weekofyear("date").cast("int")
+    )
+    affected = dated_all.join(broadcast_when_small(touched), on=["Country", "WeekNumber"], how="left_semi")
+    recomputed = weekly_summary_of(affected.drop("WeekNumber", "date"), year)
+    stored = spark.read.parquet(summary_path)
+    kept = stored.join(touched, on=["Country", "WeekNumber"], how="left_anti")
+    merged = checkpointed(kept.unionByName(recomputed))
+    write_weekly_summary(merged, summary_path)
+    return spark.read.parquet(summary_path).orderBy("Country", "WeekNumber")
+
+
 WEEKLY_SALES_SUMMARY_SQL = f"""
 WITH lines AS (
   SELECT Country, InvoiceNo, Quantity, UnitPrice, {INVOICE_DATE_DUCKDB} AS d
@@ -573,3 +611,134 @@ FROM invoice_lines
 GROUP BY ALL
 HAVING count(*) >= 2
 """
+
+
+# --- sampling, splitting and layout -------------------------------------------------
+
+SAMPLE_COLUMNS = ("InvoiceNo", "StockCode", "Quantity", "UnitPrice", "Country")
+
+
+def invoice_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+    """About ``fraction`` of the invoices, every line of each chosen invoice.
+
+    The choice hashes the invoice number, so it is the same on every rerun
+    and layout, and needs no shuffle.
+    """
+    lines = read_invoice_lines(spark, data_dir).select(*SAMPLE_COLUMNS)
+    return sample_by_key(lines, "InvoiceNo", fraction)
+
+
+def invoice_split(spark: SparkSession, data_dir: str, weights: tuple[float, ...] = (0.8, 0.2)) -> DataFrame:
+    """Every line with a ``part`` number; all lines of an invoice share a part."""
+    lines = read_invoice_lines(spark, data_dir).select(*SAMPLE_COLUMNS)
+    return split_by_key(lines, "InvoiceNo", list(weights)).withColumn("part", F.col("part").cast("int"))
+
+
+def invoice_parquet_glob_scan(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
+    """All invoice-line Parquet files matching ``pattern`` as one table.
+
+    By default the pattern takes every ``invoice_lines*.parquet`` in the
+    data folder; other files there are not read.
+    """
+    return read_parquet_glob(spark, pattern or f"{data_dir.rstrip('/')}/invoice_lines*.parquet")
+
+
+INVOICE_PARQUET_GLOB_SCAN_SQL = "SELECT * FROM invoice_lines"
+
+
+def partition_row_counts(
+    spark: SparkSession, data_dir: str, by: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Rows per Spark partition, to expose skew.
+
+    Without ``by`` the partitions are those of the scan; with ``by`` the
+    lines are first hash-partitioned on that column (into ``partitions``
+    parts), which shows how a shuffle on that key would be balanced.
+    """
+    lines = read_invoice_lines(spark, data_dir)
+    if by is not None:
+        lines = lines.repartition(partitions, by) if partitions else lines.repartition(by)
+    return lines.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# --- customer segments -----------------------------------------------------------------
+
+RFM_SEGMENTS = ("champions", "loyal", "new", "at_risk", "hibernating", "needs_attention")
+
+
+def _score(col: str, cuts: list[float], higher_is_better: bool = True) -> F.Column:
+    """1 to 5 by the quintile cut points of ``col``; 5 is best."""
+    c = F.col(col)
+    expr = None
+    for i, cut in enumerate(cuts, start=1):
+        cond = c <= F.lit(cut)
+        value = F.lit(i if higher_is_better else 6 - i)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    top = F.lit(5 if higher_is_better else 1)
+    return F.when(c.isNull(), F.lit(1)).otherwise(top if expr is None else expr.otherwise(top))
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known customers scored 1 to 5 on recency, frequency and spend, and named segments.
+
+    Recency is days from the customer's last purchase (not cancelled) to the
+    day after the latest date in the data; frequency is distinct purchase
+    invoices; spend is the exact value of all the customer's lines,
+    cancellations included. Scores cut each measure at its approximate
+    quintiles over all customers: the twelve cut points come from one
+    ``percentile_approx`` aggregation, so no customer table is gathered.
+    """
+    lines = read_invoice_lines(spark, data_dir)
+    dated = _dated(lines.where(F.col("CustomerID").isNotNull()), "CustomerID", "InvoiceNo", "Quantity", "UnitPrice")
+    purchase = ~F.col("InvoiceNo").startswith("C")
+    per_invoice = dated.groupBy("CustomerID", "InvoiceNo").agg(
+        F.max("date").alias("last_date"), F.sum(line_cents("Quantity", "UnitPrice")).alias("cents")
+    )
+    per_customer = checkpointed(
+        per_invoice.groupBy("CustomerID").agg(
+            F.max(F.when(purchase, F.col("last_date"))).alias("last_purchase"),
+            F.count(F.when(purchase, F.lit(1))).alias("frequency"),
+            cents_to_money(F.sum("cents")).alias("monetary"),
+        )
+    )
+    reference = _dated(lines, "InvoiceNo").agg(F.max("date")).first()[0]
+    measured = per_customer.withColumn(
+        "recency_days",
+        F.datediff(F.date_add(F.lit(reference), 1), F.col("last_purchase")) if reference else F.lit(None).cast("int"),
+    )
+    q = [0.2, 0.4, 0.6, 0.8]
+    cuts = measured.agg(
+        F.percentile_approx("recency_days", q).alias("r"),
+        F.percentile_approx("frequency", q).alias("f"),
+        F.percentile_approx(F.col("monetary").cast("double"), q).alias("m"),
+    ).first()
+    scored = measured.select(
+        "CustomerID",
+        "recency_days",
+        "frequency",
+        "monetary",
+        _score("recency_days", [float(x) for x in (cuts["r"] or [])], higher_is_better=False).alias("r_score"),
+        _score("frequency", [float(x) for x in (cuts["f"] or [])]).alias("f_score"),
+        _score("monetary", [float(x) for x in (cuts["m"] or [])]).alias("m_score"),
+    )
+    r, f = F.col("r_score"), F.col("f_score")
+    segment = (
+        F.when((r >= 4) & (f >= 4), RFM_SEGMENTS[0])
+        .when(f >= 4, RFM_SEGMENTS[1])
+        .when((r >= 4) & (f <= 2), RFM_SEGMENTS[2])
+        .when((r <= 2) & (f >= 3), RFM_SEGMENTS[3])
+        .when((r <= 2) & (f <= 2), RFM_SEGMENTS[4])
+        .otherwise(RFM_SEGMENTS[5])
+    )
+    return scored.withColumn("segment", segment)
+
+
+RFM_MEASURES_SQL = f"""
+WITH l AS (SELECT CustomerID, InvoiceNo, Quantity, UnitPrice, {INVOICE_DATE_DUCKDB} AS d FROM invoice_lines),
+ref AS (SELECT max(d) + 1 AS ref FROM l)
+SELECT CustomerID,
+       CAST(date_diff('day', max(CASE WHEN NOT starts_with(InvoiceNo, 'C') THEN d END), any_value(ref)) AS INTEGER) AS recency_days,
+       CAST(count(DISTINCT CASE WHEN NOT starts_with(InvoiceNo, 'C') THEN InvoiceNo END) AS BIGINT) AS frequency,
+       {MONEY_SUM_DUCKDB} AS monetary
+FROM l, ref WHERE CustomerID IS NOT NULL GROUP BY CustomerID
+"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.gender import GENDER_RULES, LEGACY_GENDER_RULES, gender_label, legacy_gender
 from shoplens.functions.udfs import column_udf, register_sql_function
-from shoplens.sources.tables import SURVEY_QUESTIONS, SURVEY_RESPONSES, read_table
+from shoplens.sources.files import read_csv_declared
+from shoplens.sources.tables import SURVEY_QUESTIONS, SURVEY_RESPONSES, SURVEY_SCHEMA, read_table
 
 DEFAULT_MAX_AGE = 40
 SQL_FUNCTION_NAME = "parse_gender_sqludf"
@@ -154,3 +155,23 @@ SELECT Country, {_gender_case_duckdb(GENDER_RULES)} AS Gender, CAST(count(*) AS
        CAST(count(*) FILTER (WHERE treatment = 'Yes') AS DOUBLE) / count(*) AS treated_share
 FROM survey_responses GROUP BY 1, 2
 """
+
+
+def ingest_survey_csv(
+    spark: SparkSession, csv_path: str, table_path: str, expected_rows: int | None = None
+) -> DataFrame:
+    """Load a survey CSV export with its declared columns and types and store it as Parquet.
+
+    Only an empty unquoted field is NULL, so the text ``NA`` stays text.
+    Quoted fields may span lines. When ``expected_rows`` is given, the load
+    fails unless exactly that many sheets were read, so a truncated or
+    mis-quoted export is not stored. Returns the stored table.
+    """
+    sheets = read_csv_declared(spark, csv_path, SURVEY_SCHEMA, multi_line=True)
+    sheets.write.mode("overwrite").parquet(table_path)
+    stored = spark.read.parquet(table_path)
+    if expected_rows is not None:
+        got = stored.count()
+        if got != expected_rows:
+            raise ValueError(f"survey export has {got} rows, expected {expected_rows}")
+    return stored

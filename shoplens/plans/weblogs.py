@@ -370,13 +370,20 @@ FROM c, t ORDER BY hits DESC, ip LIMIT 20
 
 
 def approx_distinct_ips_per_site(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
-    """Estimated distinct client addresses per referring site, from mergeable HLL sketches."""
+    """Estimated distinct client addresses per referring site, from mergeable HLL sketches.
+
+    Each task keeps one fixed-size sketch per site; small counts are exact
+    (the sketch lists its entries until it fills).
+    """
     log = read_log(spark, data_dir)
     parsed = log.select(
         referrer_site(log_field("value", "referrer")).alias("referrer"), log_field("value", "ip").alias("ip")
     )
+    # The sketch skips empty strings, so every address gets a fixed prefix
+    # (one-to-one), which lets the '' address of unparsed lines count too.
+    tagged = F.concat(F.lit("ip:"), F.col("ip"))
     return parsed.groupBy("referrer").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("bigint").alias("approx_ips")
+        F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k)).cast("bigint").alias("approx_ips")
     )
 
 
