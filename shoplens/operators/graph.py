@@ -4,8 +4,7 @@ Both algorithms repeat a join and an aggregation until a fixed point. Each
 round's result is saved with a reliable ``checkpoint`` under the shared
 checkpoint folder, which cuts the growing lineage (so planning time stays
 flat) and lets a lost executor's work be read back instead of recomputed
-from the first round. The driver only receives one or two numbers per round
-to decide whether to stop.
+from the first round. The driver receives at most one number per round.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import broadcast_when_small
+from shoplens.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, broadcast_when_small
 from shoplens.sources.storage import checkpointed as _saved
 
 
@@ -68,46 +67,57 @@ def pagerank(
     src: str = "src",
     dst: str = "dst",
     weight: str = "weight",
+    rounds_per_check: int = 4,
+    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Stationary visit probability of a weighted random walk with teleporting.
 
-    Solves ``r(q) = (1-d)/N + d * (sum_p r(p) w(p,q) / W(p) + D / N)`` where
-    ``W(p)`` is p's total outgoing weight and ``D`` the rank held by nodes
-    without outgoing edges, by power iteration until the L1 change between
-    rounds is below ``tolerance``. Ranks sum to 1. Returns ``node`` and
-    ``rank``.
+    The rank solves ``r(q) = (1-d)/N + d * (sum_p r(p) w(p,q) / W(p) + D / N)``
+    where ``W(p)`` is p's total outgoing weight and ``D`` the rank held by
+    nodes without outgoing edges; ranks sum to 1.
+
+    Both uniform terms add the same amount to every node, so ``r`` is
+    proportional to ``y = 1 + d C y`` (``C`` moves each node's value along
+    its outgoing shares) and ``r = y / sum(y)``. ``y`` is summed as a
+    Neumann series: ``delta_0 = 1``, ``delta_k = d C delta_(k-1)``,
+    ``y_k = y_(k-1) + delta_k``. One round is one join of the shares with
+    ``delta`` and one aggregation, saved by a checkpoint; no global number
+    is needed between rounds. Since ``|delta_(k+1)| <= d |delta_k|``, the rest of the series
+    is at most ``|delta_k| d / (1-d)``, so the loop stops, checking every
+    ``rounds_per_check`` rounds, once the L1 error of the normalised ranks is
+    provably below ``tolerance``. Mass lost through pages without links makes
+    that happen well before the worst case. Returns ``node`` and ``rank``.
     """
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col(node).alias("node"), F.lit(None).cast("double").alias("rank"))
+    if not 0.0 < damping < 1.0:
+        raise ValueError("damping must be strictly between 0 and 1")
     e = edges.select(F.col(src).alias("p"), F.col(dst).alias("q"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("p").agg(F.sum("w").alias("out_weight"))
-    norm = _saved(e.join(out_w, on="p").select("p", "q", (F.col("w") / F.col("out_weight")).alias("share")))
-    base = nodes.select(F.col(node).alias("node")).distinct()
-    base = base.join(out_w.select(F.col("p").alias("node"), F.lit(False).alias("dangling")), on="node", how="left")
-    base = _saved(base.select("node", F.coalesce("dangling", F.lit(True)).alias("dangling")))
-
-    ranks = _saved(base.withColumn("rank", F.lit(1.0 / n)).withColumn("prev", F.lit(None).cast("double")))
+    shares = _saved(e.join(out_w, on="p").select("p", "q", (F.col("w") / F.col("out_weight")).alias("share")))
+    base = _saved(nodes.select(F.col(node).alias("node")).distinct())
+    small = base.limit(broadcast_row_limit + 1).count() <= broadcast_row_limit
+    state = base.select("node", F.lit(1.0).alias("delta"), F.lit(1.0).alias("y"))
+    rounds = 0
     while True:
-        stats = ranks.agg(
-            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("D"),
-            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
-        ).first()
-        if stats["delta"] is not None and stats["delta"] < tolerance:
-            return ranks.select("node", "rank")
-        dangling_mass = stats["D"] or 0.0
-        contrib = (
-            norm.join(ranks.select(F.col("node").alias("p"), "rank"), on="p")
-            .groupBy("q")
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
+        rounds += 1
+        sources = state.select(F.col("node").alias("p"), "delta")
+        moved = shares.join(F.broadcast(sources) if small else sources, on="p").select(
+            F.col("q").alias("node"), (F.col("share") * F.col("delta")).alias("c"), F.lit(0.0).alias("y")
         )
-        nxt = ranks.join(contrib, ranks["node"] == contrib["q"], "left").select(
-            "node",
-            "dangling",
-            (
-                F.lit((1.0 - damping) / n)
-                + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))
-            ).alias("rank"),
-            F.col("rank").alias("prev"),
+        kept = state.select("node", F.lit(0.0).alias("c"), "y")
+        # Each round reads the previous state twice, so it is saved every
+        # round: an unsaved chain of rounds would repeat work exponentially.
+        state = _saved(
+            moved.unionByName(kept)
+            .groupBy("node")
+            .agg(
+                (F.lit(damping) * F.sum("c")).alias("delta"),
+                (F.sum("y") + F.lit(damping) * F.sum("c")).alias("y"),
+            )
         )
-        ranks = _saved(nxt)
+        if rounds % rounds_per_check:
+            continue
+        sums = state.agg(F.sum("delta").alias("delta"), F.sum("y").alias("y")).first()
+        if sums["y"] is None:
+            return state.select("node", F.lit(None).cast("double").alias("rank"))
+        if 2.0 * sums["delta"] * damping / (1.0 - damping) <= tolerance * sums["y"]:
+            return state.select("node", (F.col("y") / F.lit(sums["y"])).alias("rank"))
