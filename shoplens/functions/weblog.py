@@ -58,6 +58,31 @@ def log_fields(line: Column | str, *names: str) -> list[Column]:
     return [log_field(line, n).alias(n) for n in names]
 
 
+# Joins the eleven groups in one replacement. Groups 1-3 and 5-10 hold no
+# whitespace, and in group 4 a whitespace character is followed by a sign, so
+# this newline-NUL pair cannot occur inside groups 1-10; group 11 comes last,
+# and splitting into at most eleven parts keeps it whole.
+_GROUP_SEPARATOR = "\n\u0000"
+_ALL_GROUPS = _GROUP_SEPARATOR.join(f"${i}" for i in range(1, 12))
+
+
+def log_parts(line: Column | str) -> Column:
+    """All eleven fields of a log line as an array from a single regex pass; NULL if it does not match.
+
+    Equivalent to eleven ``log_field`` calls (the pattern is extended with a
+    match-all tail, which leaves its groups unchanged), but the line is
+    matched twice instead of eleven times.
+    """
+    c = as_col(line)
+    joined = F.regexp_replace(c, ACCESS_LOG_PATTERN + r"(?s:.*)", _ALL_GROUPS)
+    return F.when(c.rlike(ACCESS_LOG_PATTERN), F.split(joined, _GROUP_SEPARATOR, 11))
+
+
+def part(parts: Column | str, name: str) -> Column:
+    """One named field from ``log_parts``."""
+    return as_col(parts)[LOG_GROUPS[name] - 1]
+
+
 def is_log_line(line: Column | str) -> Column:
     """True when the line matches the access-log grammar."""
     return as_col(line).rlike(ACCESS_LOG_PATTERN)

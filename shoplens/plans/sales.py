@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_date
-from shoplens.functions.money import MONEY, cents_to_money, line_cents
+from shoplens.functions.money import MONEY, cents_to_money, line_cents, price_cents
 from shoplens.operators.joins import broadcast_when_small
 from shoplens.operators.ranking import top_counts_with_total
 from shoplens.operators.sampling import sample_by_key, split_by_key
@@ -91,6 +91,35 @@ def invoice_totals_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(INVOICE_TOTALS_SPARK_SQL)
 
 
+def invoice_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row describing the invoice lines: lines, stock codes present, units, mean price, invoices.
+
+    The mean price is the exact sum of cent-rounded prices over the lines
+    that have a price, divided by their count, so it does not depend on the
+    order in which partitions are summed. All five measures come from one
+    aggregation; the distinct invoice count is partially aggregated per
+    invoice before the single final row is formed.
+    """
+    lines = read_invoice_lines(spark, data_dir)
+    return lines.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("StockCode").alias("stock_codes"),
+        F.sum("Quantity").cast("bigint").alias("total_quantity"),
+        (F.sum(price_cents("UnitPrice")).cast("double") / 100.0 / F.count("UnitPrice")).alias("mean_unit_price"),
+        F.count_distinct("InvoiceNo").alias("invoices"),
+    )
+
+
+INVOICE_PROFILE_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS lines, CAST(count(StockCode) AS BIGINT) AS stock_codes,
+       CAST(sum(Quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(CAST(CAST(UnitPrice AS DECIMAL(18,2)) * 100 AS BIGINT)) AS DOUBLE) / 100.0 / count(UnitPrice)
+         AS mean_unit_price,
+       CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS invoices
+FROM invoice_lines
+"""
+
+
 # --- weekly summary and the jobs built on it -----------------------------------
 
 

@@ -25,7 +25,9 @@ from shoplens.functions.weblog import (
     is_log_line,
     log_field,
     log_fields,
+    log_parts,
     log_time_utc,
+    part,
     referrer_host,
     referrer_site,
     strip_query,
@@ -33,10 +35,11 @@ from shoplens.functions.weblog import (
 )
 from shoplens.operators.graph import pagerank
 from shoplens.operators.ranking import top_counts_with_total
+from shoplens.operators.rows import select_where
 from shoplens.operators.sessions import local_sessions, stitch_sessions
 from shoplens.operators.windows import top_n
 from shoplens.sources.storage import run_folder
-from shoplens.sources.tables import WEB_LOG_LINES, read_table
+from shoplens.sources.tables import WEB_LOG_LINES, read_table, spread_small_scan
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -85,8 +88,8 @@ _SITE_DUCKDB = "array_to_string(string_split(r, '/')[1:3], '/')"
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log table, one ``value`` per line."""
-    return read_table(spark, data_dir, WEB_LOG_LINES)
+    """The raw log table, one ``value`` per line, spread over all cores for parsing."""
+    return spread_small_scan(read_table(spark, data_dir, WEB_LOG_LINES))
 
 
 # --- parsing ---------------------------------------------------------------------
@@ -114,30 +117,30 @@ def curate_hits(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A line is a hit when it matches the log grammar and its time parses; the
     time is converted to UTC. Returns ``(hits, rejects)``; rejects keep the
-    line unchanged in ``value``.
+    line unchanged in ``value``. All fields come from one regex pass, and
+    rows are routed with ``select_where`` so the parse is not repeated.
     """
-    ts = log_time_utc(log_field("value", "date"))
-    typed = lines.select(
-        "value",
-        is_log_line("value").alias("_matches"),
-        ts.alias("ts"),
-    )
-    good = F.col("_matches") & F.col("ts").isNotNull()
-    hits = typed.where(good).select(
-        log_field("value", "ip").alias("ip"),
-        log_field("value", "ident").alias("ident"),
-        log_field("value", "user").alias("user"),
-        "ts",
-        log_field("value", "method").alias("method"),
-        log_field("value", "request").alias("path"),
-        log_field("value", "protocol").alias("protocol"),
-        log_field("value", "status").cast("int").alias("status"),
-        bytes_sent(log_field("value", "bytes")).alias("bytes"),
-        F.when(log_field("value", "referrer") != "-", log_field("value", "referrer")).alias("referrer"),
-        log_field("value", "agent").alias("agent"),
+    parsed = lines.select("value", log_parts("value").alias("parts"))
+    typed = parsed.withColumn("ts", log_time_utc(part("parts", "date")))
+    good = F.col("parts").isNotNull() & F.col("ts").isNotNull()
+    referrer = part("parts", "referrer")
+    hits = select_where(
+        typed,
+        good,
+        part("parts", "ip").alias("ip"),
+        part("parts", "ident").alias("ident"),
+        part("parts", "user").alias("user"),
+        F.col("ts").alias("ts"),
+        part("parts", "method").alias("method"),
+        part("parts", "request").alias("path"),
+        part("parts", "protocol").alias("protocol"),
+        part("parts", "status").cast("int").alias("status"),
+        bytes_sent(part("parts", "bytes")).alias("bytes"),
+        F.when(referrer != "-", referrer).alias("referrer"),
+        part("parts", "agent").alias("agent"),
         F.to_date("ts").alias("day"),
     )
-    rejects = typed.where(~good).select("value")
+    rejects = select_where(typed, ~good, F.col("value").alias("value"))
     return hits, rejects
 
 
@@ -331,10 +334,8 @@ FROM (SELECT referrer_text AS r, bytes FROM ({GOOD_HITS_DUCKDB})) GROUP BY 1
 def top_request_paths(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most requested paths (query removed) among parsed lines."""
     log = read_log(spark, data_dir)
-    parsed = log.where(is_log_line("value"))
-    counted = parsed.groupBy(strip_query(log_field("value", "request")).alias("path")).agg(
-        F.count(F.lit(1)).alias("hits")
-    )
+    paths = select_where(log, is_log_line("value"), strip_query(log_field("value", "request")).alias("path"))
+    counted = paths.groupBy("path").agg(F.count(F.lit(1)).alias("hits"))
     ranked = top_n(counted, [F.col("hits").desc(), F.col("path").asc()], n)
     return ranked.select(F.col("rank").cast("int"), "path", "hits")
 
@@ -351,7 +352,8 @@ FROM c ORDER BY hits DESC, path LIMIT 10
 def top_client_ips(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` busiest client addresses with their share of all parsed lines."""
     log = read_log(spark, data_dir)
-    ips = log.select(log_field("value", "ip").alias("ip")).where(F.col("ip") != "")
+    ip = log_field("value", "ip")
+    ips = select_where(log, ip != "", ip.alias("ip"))
     top = top_counts_with_total(ips, "ip", n, count_name="hits")
     return top.select(
         F.col("rank").cast("int"), "ip", "hits", (F.col("hits") / F.col("total")).cast("double").alias("share")

@@ -21,6 +21,7 @@ CASES = [
     (sales.approx_top_stock_codes, sales.APPROX_TOP_STOCK_CODES_SQL),
     (sales.invoice_duplicate_report, sales.INVOICE_DUPLICATE_REPORT_SQL),
     (sales.weekly_value_forecast, sales.WEEKLY_VALUE_FORECAST_SQL),
+    (sales.invoice_profile, sales.INVOICE_PROFILE_SQL),
 ]
 
 
