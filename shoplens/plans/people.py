@@ -77,19 +77,24 @@ def people_with_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.select(F.monotonically_increasing_id().alias("id"), "name", "day", "month", "year")
 
 
-def clean_people(spark: SparkSession, data_dir: str, pivot: int = DEFAULT_PIVOT) -> DataFrame:
-    """One row per distinct (name, birth date), newest first, NULL dates last.
+def clean_people_of(people: DataFrame, pivot: int = DEFAULT_PIVOT) -> DataFrame:
+    """One row per distinct (name, birth date) of ``people``, newest first, NULL dates last.
 
     Records get a row id first, so a caller that keeps it can tell which
     record survived; the id is not part of the result. Names are compared
     exactly (case and spaces count).
     """
-    people = read_people(spark, data_dir).withColumn("id", F.monotonically_increasing_id())
-    dated = with_dob(people, pivot).drop("day", "month", "year")
+    with_id = people.withColumn("id", F.monotonically_increasing_id())
+    dated = with_dob(with_id, pivot).drop("day", "month", "year")
     unique = dated.dropDuplicates(["name", "dob"])
     return unique.select("name", "dob").orderBy(F.col("dob").desc_nulls_last(), F.col("name").asc_nulls_last())
 
 
+def clean_people(spark: SparkSession, data_dir: str, pivot: int = DEFAULT_PIVOT) -> DataFrame:
+    """The person records cleaned to one row per person and birth date, newest first."""
+    return clean_people_of(read_people(spark, data_dir), pivot)
+
+
 CLEAN_PEOPLE_SQL = f"""
 SELECT DISTINCT name, {DOB_DUCKDB} AS dob FROM person_records
 """
