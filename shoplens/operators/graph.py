@@ -16,45 +16,48 @@ from shoplens.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, broadcast_when
 from shoplens.sources.storage import checkpointed as _saved
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    src: str = "src",
+    dst: str = "dst",
+    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
+) -> DataFrame:
     """Label every node with the smallest node id in its connected component.
 
     Edges are taken as undirected. Each round sets a node's label to the
     smallest label among itself and its neighbours, then jumps pointers
     (a node takes its label's label), which roughly halves the remaining
     distance each round. Labels only decrease and always name a node of the
-    same component, so the loop ends exactly when every component carries
-    its minimum. Returns columns ``node`` and ``label``.
+    same component, so the loop ends exactly when no label changes, and
+    every component then carries its minimum. The label table has one row
+    per node in every round, so whether to broadcast it is decided once.
+    Returns columns ``node`` and ``label``.
     """
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     undirected = _saved(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = _saved(undirected.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
+    small = labels.limit(broadcast_row_limit + 1).count() <= broadcast_row_limit
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     while True:
         nbr_min = (
-            undirected.join(
-                broadcast_when_small(labels.select(F.col("node").alias("b"), F.col("label").alias("nl"))),
-                on="b",
-            )
+            undirected.join(side(labels.select(F.col("node").alias("b"), F.col("label").alias("nl"))), on="b")
             .groupBy("a")
             .agg(F.min("nl").alias("nbr"))
         )
         stepped = labels.join(nbr_min, labels["node"] == nbr_min["a"], "left").select(
-            "node", F.least("label", F.coalesce("nbr", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nbr", "label")).alias("label")
         )
-        stepped = _saved(stepped)
         hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = stepped.join(broadcast_when_small(hop), on="label", how="left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label")
-        )
-        jumped = _saved(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), on="node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        jumped = _saved(
+            stepped.join(side(hop), on="label", how="left").select(
+                "node", "old", F.least("label", F.coalesce("hop", "label")).alias("label")
+            )
         )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
 
 
