@@ -27,3 +27,14 @@ def utc_reading_to_instant(ts_ntz: Column | str) -> Column:
 def instant_to_utc_reading(ts: Column | str) -> Column:
     """The UTC wall-clock ``timestamp_ntz`` of an instant."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(as_col(ts)), _epoch_ntz())
+
+
+def truncate_to_hour(ts_ntz: Column | str) -> Column:
+    """The start of the hour of a ``timestamp_ntz``, computed from its fields.
+
+    ``date_trunc`` goes through the session time zone, which moves readings
+    that fall in a daylight-saving gap of that zone; building the hour from
+    the reading's own fields does not.
+    """
+    t = as_col(ts_ntz)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

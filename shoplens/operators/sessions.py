@@ -6,12 +6,12 @@ a window partitioned by the key, sends every event of a key to one task: a
 crawler holding a tenth of all events would then be a tenth of the job in
 one task.
 
-Here events are first windowed per (key, time bucket), which splits a busy
-key over many tasks. Inside a bucket, local sessions break exactly where the
-real ones do. Only a bucket's first local session can continue a session of
-an earlier bucket, so the local sessions (a key has at most about
-``span / gap`` plus one per active bucket of them, whatever the event count)
-are stitched together with a second, small window per key. Events are then
+Here events are first windowed per (key, hour), which splits a busy key over
+many tasks. Inside an hour, local sessions break exactly where the real ones
+do. Only an hour's first local session can continue a session of an earlier
+hour, so the local sessions (a key has at most about ``span / gap`` plus one
+per active hour of them, whatever the event count) are stitched together
+with a second, small window per key. Events are then
 labelled with their session's start by a join on the local session.
 """
 
@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET = "hour"
+from shoplens.functions.instants import truncate_to_hour
+
 
 
 def _micros_between(later: Column, earlier: Column) -> Column:
@@ -33,15 +34,15 @@ def local_sessions(
     key: str,
     ts: str,
     gap_seconds: int,
-    bucket: str = DEFAULT_BUCKET,
     tie_break: str | None = None,
 ) -> DataFrame:
-    """Label events with a time bucket and a session number local to (key, bucket).
+    """Label events with their hour and a session number local to (key, hour).
 
-    Events are ordered by ``ts`` and then ``tie_break`` (if given), so a
-    later window over the same partitioning and order needs no new shuffle.
+    Events are ordered by ``ts`` (a ``timestamp_ntz``) and then ``tie_break``
+    (if given), so a later window over the same partitioning and order needs
+    no new shuffle.
     """
-    with_bucket = events.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
+    with_bucket = events.withColumn("_bucket", truncate_to_hour(ts))
     order = [ts] + ([tie_break] if tie_break else [])
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
     prev = F.lag(ts).over(w)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.instants import truncate_to_hour
 from shoplens.functions.weblog import (
     ACCESS_LOG_PATTERN,
     USER_AGENT_PATTERN,
@@ -303,7 +304,7 @@ FROM ({GOOD_HITS_DUCKDB}) GROUP BY status
 def hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and distinct client addresses per UTC hour."""
     hits = good_hits(spark, data_dir)
-    return hits.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")).agg(
+    return hits.groupBy(truncate_to_hour("ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("distinct_ips")
     )
 

@@ -15,6 +15,7 @@ JOBS = [
     people.event_date_parse,
     weblogs.good_hits,
     weblogs.ip_sessions,
+    weblogs.hourly_hits,
 ]
 
 
