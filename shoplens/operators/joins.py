@@ -28,8 +28,3 @@ def broadcast_when_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_L
     if dim.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(dim)
     return dim
-
-
-def rename_clashing(right: DataFrame, renames: dict[str, str]) -> DataFrame:
-    """Rename right-side columns that would clash with the left side's names."""
-    return right.withColumnsRenamed(renames)

@@ -97,5 +97,6 @@ def top_n(df: DataFrame, order_by: Sequence[Column], n: int, rank_name: str = "r
     The rank is computed over those ``n`` rows only.
     """
     top = df.orderBy(*order_by).limit(n)
-    w = Window.orderBy(*order_by)
+    # One window partition over the n kept rows only.
+    w = Window.partitionBy(F.lit(0)).orderBy(*order_by)
     return top.withColumn(rank_name, F.row_number().over(w))

@@ -4,7 +4,8 @@ On a cluster every executor must see the same folder, so written state goes
 under the shared folder the cluster names in ``spark.checkpoint.dir``. Only
 when that setting is absent and Spark runs in local mode (one machine, so a
 local folder is shared by every task) does the library make a folder of its
-own and record it in the session, for later calls to reuse.
+own and register it as the context's checkpoint folder, for later calls to
+reuse.
 """
 
 from __future__ import annotations
@@ -18,18 +19,25 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written state, from the session's settings."""
+    """The shared folder for written state, from the session's settings.
+
+    ``spark.checkpoint.dir`` wins; otherwise a checkpoint folder already set
+    on the SparkContext is used. In local mode with neither, a new temporary
+    folder is registered as the context's checkpoint folder, so later calls
+    find it; on a cluster the setting is required.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError(
-            f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach "
-            "(for example on HDFS or object storage)"
-        )
-    root = tempfile.mkdtemp(prefix="shoplens-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    return root
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach "
+                "(for example on HDFS or object storage)"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
