@@ -11,20 +11,40 @@ splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Rows a dimension may have to be broadcast. The catalog's rows are a code, a
-# short name and two integers, so this keeps a broadcast well under 100 MB.
+# Rows and bytes a dimension may have to be broadcast. The byte figure is the
+# size of the rows' values (strings as UTF-8, 8 bytes for any other value);
+# 64 MB keeps the broadcast table well within executor memory.
 DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
+DEFAULT_BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_when_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
+def _value_bytes(df: DataFrame) -> Column:
+    sizes = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, StringType):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    return F.sum(sum(sizes[1:], sizes[0]) if sizes else F.lit(0))
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large.
+
+def broadcast_when_small(
+    dim: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT,
+    max_bytes: int = DEFAULT_BROADCAST_BYTE_LIMIT,
+) -> DataFrame:
+    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows and ``max_bytes`` of values.
+
+    One small job reads at most ``max_rows + 1`` rows and sums their sizes,
+    so the check stays cheap even when the table turns out to be large.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    probe = dim.limit(max_rows + 1)
+    stats = probe.agg(F.count(F.lit(1)).alias("rows"), _value_bytes(probe).alias("bytes")).first()
+    if stats["rows"] <= max_rows and (stats["bytes"] or 0) <= max_bytes:
         return F.broadcast(dim)
     return dim

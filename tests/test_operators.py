@@ -125,3 +125,16 @@ def test_split_rejects_bad_weights(spark):
     with pytest.raises(ValueError):
         split_by_key(df, "k", [0.5, -0.1])
     assert split_by_key(df, "k", [1.0]).select("part").first()[0] == 0
+
+
+def test_broadcast_only_within_both_limits(spark):
+    from shoplens.operators.joins import broadcast_when_small
+
+    dim = spark.createDataFrame([("a", "x" * 1000), ("b", None)], "k string, name string")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(broadcast_when_small(dim))
+    assert not hinted(broadcast_when_small(dim, max_rows=1))
+    assert not hinted(broadcast_when_small(dim, max_bytes=500))
