@@ -4,7 +4,7 @@ Both algorithms repeat a join and an aggregation until a fixed point. Each
 round's result is saved with a reliable ``checkpoint`` under the shared
 checkpoint folder, which cuts the growing lineage (so planning time stays
 flat) and lets a lost executor's work be read back instead of recomputed
-from the first round. The driver receives at most one number per round.
+from the first round. The Spark driver receives at most one number per round.
 """
 
 from __future__ import annotations

@@ -730,10 +730,10 @@ def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
             cents_to_money(F.sum("cents")).alias("monetary"),
         )
     )
-    reference = _dated(lines, "InvoiceNo").agg(F.max("date")).first()[0]
+    as_of = _dated(lines, "InvoiceNo").agg(F.max("date")).first()[0]
     measured = per_customer.withColumn(
         "recency_days",
-        F.datediff(F.date_add(F.lit(reference), 1), F.col("last_purchase")) if reference else F.lit(None).cast("int"),
+        F.datediff(F.date_add(F.lit(as_of), 1), F.col("last_purchase")) if as_of else F.lit(None).cast("int"),
     )
     q = [0.2, 0.4, 0.6, 0.8]
     cuts = measured.agg(
