@@ -67,6 +67,16 @@ def stitch_sessions(
         F.count(F.lit(1)).alias("_events"),
         *(extra or []),
     )
+    return stitch_pieces(pieces, key, gap_seconds)
+
+
+def stitch_pieces(pieces: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """Add ``starts_session`` and ``session_start`` to local-session summaries.
+
+    ``pieces`` has one row per (key, ``_bucket``, ``_local``) with the
+    piece's ``_first`` and ``_last`` times. The window here is per key but
+    over pieces, of which a key has few whatever its event count.
+    """
     w = Window.partitionBy(key).orderBy("_first", "_bucket", "_local")
     prev_last = F.max("_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = prev_last.isNull() | (

@@ -37,9 +37,9 @@ from shoplens.functions.weblog import (
 from shoplens.operators.graph import pagerank
 from shoplens.operators.ranking import top_counts_with_total
 from shoplens.operators.rows import select_where
-from shoplens.operators.sessions import local_sessions, stitch_sessions
+from shoplens.operators.sessions import local_sessions, stitch_pieces, stitch_sessions
 from shoplens.operators.windows import top_n
-from shoplens.sources.storage import run_folder
+from shoplens.sources.storage import checkpointed, run_folder
 from shoplens.sources.tables import WEB_LOG_LINES, read_table, spread_small_scan
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -412,21 +412,32 @@ def sessions_of(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
     """Each client's visits: runs of hits with at most ``gap_seconds`` between them.
 
     Balanced for busy clients (see ``shoplens.operators.sessions``): hits are
-    windowed per (ip, hour) and the pieces stitched per ip. Distinct paths
-    are counted from distinct (piece, path) rows joined to their session.
+    windowed per (ip, hour) and the pieces stitched per ip. The windowed
+    hits are aggregated once, to one row per piece and path, and saved
+    with a checkpoint; the piece summaries and the distinct paths per visit
+    both come from that table, so the sort behind the window runs once.
     """
     local = local_sessions(hits.select("ip", "ts", "path"), "ip", "ts", gap_seconds)
-    pieces = stitch_sessions(local, "ip", "ts", gap_seconds)
+    piece_paths = checkpointed(
+        local.groupBy("ip", "_bucket", "_local", "path").agg(
+            F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_events")
+        )
+    )
+    pieces = stitch_pieces(
+        piece_paths.groupBy("ip", "_bucket", "_local").agg(
+            F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_events").alias("_events")
+        ),
+        "ip",
+        gap_seconds,
+    )
     sessions = pieces.groupBy("ip", "session_start").agg(
         F.max("_last").alias("session_end"), F.sum("_events").cast("bigint").alias("hits")
     )
-    piece_paths = local.select("ip", "_bucket", "_local", "path").distinct()
     session_paths = (
-        piece_paths.join(pieces.select("ip", "_bucket", "_local", "session_start"), on=["ip", "_bucket", "_local"])
-        .select("ip", "session_start", "path")
-        .distinct()
+        piece_paths.select("ip", "_bucket", "_local", "path")
+        .join(pieces.select("ip", "_bucket", "_local", "session_start"), on=["ip", "_bucket", "_local"])
         .groupBy("ip", "session_start")
-        .agg(F.count(F.lit(1)).alias("distinct_paths"))
+        .agg(F.count_distinct("path").alias("distinct_paths"))
     )
     return sessions.join(session_paths, on=["ip", "session_start"]).select(
         "ip", "session_start", "session_end", "hits", "distinct_paths"
