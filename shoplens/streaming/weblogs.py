@@ -96,10 +96,12 @@ def start_window_counts_stream(
 ) -> StreamingQuery:
     """Hits per event-time window (UTC), finalised once the watermark passes the window's end.
 
-    The watermark trails the latest hit time seen by ``allowed_lateness``;
-    a hit older than the watermark when it arrives is dropped, and a window
-    is written once, in append mode, after the watermark passes its end.
-    State is kept only for windows still open.
+    The watermark trails the latest hit time seen by ``allowed_lateness``.
+    A window is written once, in append mode, in the first micro-batch whose
+    watermark is past its end, and its state is then dropped. A hit that
+    arrives after its window could already have been closed (the window
+    ended before the previous micro-batch's watermark) is dropped. State is
+    kept only for windows still open.
     """
     lines = _lines(spark, source_dir, max_files_per_trigger)
     hits, _ = curate_hits(lines)
