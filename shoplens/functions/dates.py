@@ -30,13 +30,22 @@ def parse_timestamp(col: Column | str, fmt: str = INVOICE_DATE_FORMAT) -> Column
     return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
 
 
-def parse_date(col: Column | str, fmt: str = INVOICE_DATE_FORMAT) -> Column:
+def strictly(parsed: Column, source: Column | str, what: str) -> Column:
+    """Fail the job when non-NULL ``source`` text parses to NULL, instead of returning NULL."""
+    src = as_col(source)
+    message = F.concat(F.lit(f"cannot read {what}: "), src)
+    return F.when(src.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+
+
+def parse_date(col: Column | str, fmt: str = INVOICE_DATE_FORMAT, strict: bool = False) -> Column:
     """Parse text with a datetime pattern and keep the calendar date.
 
     Spark's pattern parser is strict: surrounding spaces, other layouts and
-    impossible dates (30 February) give NULL.
+    impossible dates (30 February) give NULL, or fail the job when
+    ``strict`` is set. The result does not depend on the session's ANSI mode.
     """
-    return F.try_to_date(as_col(col), fmt)
+    parsed = F.try_to_date(as_col(col), fmt)
+    return strictly(parsed, col, f"a date as {fmt}") if strict else parsed
 
 
 def parse_month_day_year(col: Column | str) -> Column:
@@ -49,14 +58,15 @@ def parse_month_day_year(col: Column | str) -> Column:
     return F.when(c.rlike(_MONTH_DAY_YEAR_SHAPE), F.try_to_date(c, MONTH_DAY_YEAR_FORMAT))
 
 
-def read_int(col: Column | str) -> Column:
+def read_int(col: Column | str, strict: bool = False) -> Column:
     """Read text as an int: spaces trimmed, then an optional sign and digits only.
 
     ``"06"`` gives 6; ``""``, ``"NA"``, ``"1981.0"`` and values outside the int
-    range give NULL.
+    range give NULL, or fail the job when ``strict`` is set.
     """
     t = F.trim(as_col(col))
-    return F.when(t.rlike(_SIGNED_DIGITS), t.try_cast("int"))
+    parsed = F.when(t.rlike(_SIGNED_DIGITS), t.try_cast("int"))
+    return strictly(parsed, col, "an integer") if strict else parsed
 
 
 def expand_two_digit_year(year: Column | str, pivot: int = 21) -> Column:

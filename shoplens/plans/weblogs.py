@@ -96,9 +96,22 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- parsing ---------------------------------------------------------------------
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Client address, time text, requested path and referrer of every line."""
-    return lines.select(*log_fields("value", "ip", "date", "request", "referrer"))
+DEFAULT_LOG_FIELDS = ("ip", "date", "request", "referrer")
+
+
+def parse_access_log(
+    lines: DataFrame, fields: tuple[str, ...] = DEFAULT_LOG_FIELDS, with_valid: bool = False
+) -> DataFrame:
+    """Named fields of every line: by default client address, time text, requested path and referrer.
+
+    Any of ``ip, ident, user, date, method, request, protocol, status, bytes,
+    referrer, agent`` may be asked for; ``with_valid`` adds ``is_valid``,
+    true when the line matches the grammar. Unmatched lines keep ``''``.
+    """
+    cols = log_fields("value", *fields)
+    if with_valid:
+        cols.append(is_log_line("value").alias("is_valid"))
+    return lines.select(*cols)
 
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,3 +104,8 @@ def test_curated_hits_of_example_lines(spark):
         ("192.0.2.2", dt.datetime(2024, 1, 5, 9, 31), 304, None, None, dt.date(2024, 1, 5)),
     ]
     assert sorted(r.value for r in rejects.collect()) == ["", LINE_C]
+
+
+def test_log_parse_extra_fields_and_validity(spark):
+    got = [tuple(r) for r in weblogs.parse_access_log(_log(spark), ("method", "status", "bytes"), with_valid=True).collect()]
+    assert got == [("GET", "200", "512", True), ("GET", "304", "-", True), ("", "", "", False)]
