@@ -3,8 +3,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 from oracle import assert_matches_sql
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shoplens.functions.dates import date_from_parts, expand_two_digit_year, parse_month_day_year, read_int
 from shoplens.plans import people
@@ -69,16 +70,13 @@ def test_row_ids_unique(spark, mid_dir):
 
 
 def test_strict_parsing_fails_on_bad_text(spark):
-    import pytest as _pytest
-    from pyspark.errors import PySparkException
-
     from shoplens.functions.dates import parse_date
 
     good = spark.createDataFrame([("06-09-2009 9.26",), (None,)], "d string")
     assert good.select(parse_date("d", strict=True)).count() == 2
     assert [r[0] for r in good.select(read_int(F.lit(" 7 "), strict=True)).collect()] == [7, 7]
     bad = spark.createDataFrame([("30-02-2010 9.26",)], "d string")
-    with _pytest.raises(PySparkException):
+    with pytest.raises(PySparkException):
         bad.select(parse_date("d", strict=True)).collect()
-    with _pytest.raises(PySparkException):
+    with pytest.raises(PySparkException):
         bad.select(read_int("d", strict=True)).collect()
