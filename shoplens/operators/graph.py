@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, broadcast_when_small
+from shoplens.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT
 from shoplens.sources.storage import checkpointed as _saved
 
 
