@@ -30,6 +30,7 @@ DOB_DUCKDB = f"try(make_date({YEAR_FULL_DUCKDB}, {_int_duckdb('month')}, {_int_d
 
 
 def read_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw hand-entered person records."""
     return read_table(spark, data_dir, PERSON_RECORDS)
 
 

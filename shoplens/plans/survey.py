@@ -22,6 +22,7 @@ SQL_FUNCTION_NAME = "parse_gender_sqludf"
 
 
 def read_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw survey answer sheets."""
     return read_table(spark, data_dir, SURVEY_RESPONSES)
 
 

@@ -40,4 +40,5 @@ def start_survey_country_counts_stream(
 
 
 def read_country_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The under-age-limit counts per country kept by ``start_survey_country_counts_stream``."""
     return spark.read.parquet(table_path).select("Country", "count")

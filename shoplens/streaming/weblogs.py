@@ -51,6 +51,7 @@ def start_site_counts_stream(
 
 
 def read_site_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The hits per referring site kept by ``start_site_counts_stream``."""
     return spark.read.parquet(table_path).select("referrer", "count")
 
 
@@ -80,6 +81,7 @@ def start_curate_stream(
 
 
 def read_hits(spark: SparkSession, hits_path: str) -> DataFrame:
+    """The curated hits written by ``start_curate_stream``."""
     return spark.read.parquet(hits_path).select(*HIT_COLUMNS)
 
 
@@ -121,4 +123,5 @@ def start_window_counts_stream(
 
 
 def read_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The closed hour windows written by ``start_window_counts_stream``."""
     return spark.read.parquet(out_path).select("window_start", "window_end", "hits")
