@@ -52,3 +52,26 @@ def test_udf_forms_equal_native(spark, mid_dir):
     native = bag(survey.gender_normalize_legacy(spark, mid_dir).collect())
     assert bag(survey.gender_udf_column(spark, mid_dir).collect()) == native
     assert bag(survey.gender_sql_function(spark, mid_dir).collect()) == native
+
+
+def test_survey_csv_ingest_keeps_text_and_checks_the_count(spark, scratch_dir):
+    import datetime as dt
+
+    from shoplens.sources.files import write_csv
+    from shoplens.sources.tables import SURVEY_QUESTIONS, SURVEY_SCHEMA
+
+    # Made-up answer sheets for the test, with awkward text.
+    base = [dt.datetime(2014, 8, 27, 11, 29, 31), 37, "Female", "United States", "IL"]
+    answers = ["NA"] * len(SURVEY_QUESTIONS)
+    sheets = [
+        base + answers + ['He said "no", then left'],
+        [dt.datetime(2014, 8, 27, 11, 30, 0), None, "", "Canada", "NA"] + answers + ["line one\nline two"],
+        [dt.datetime(2014, 8, 28, 9, 0, 0), 99999999999, None, " Zoë ", "NA"] + answers + [None],
+    ]
+    df = spark.createDataFrame(sheets, SURVEY_SCHEMA)
+    csv_path, table_path = f"{scratch_dir}/export.csv", f"{scratch_dir}/table"
+    write_csv(df, csv_path, single_file=True)
+    stored = survey.ingest_survey_csv(spark, csv_path, table_path, expected_rows=3)
+    assert bag(stored.collect()) == bag(df.collect())
+    with pytest.raises(ValueError):
+        survey.ingest_survey_csv(spark, csv_path, f"{scratch_dir}/other", expected_rows=4)
