@@ -37,7 +37,7 @@ from shoplens.functions.weblog import (
 from shoplens.operators.graph import pagerank
 from shoplens.operators.ranking import top_counts_with_total
 from shoplens.operators.rows import select_where
-from shoplens.operators.sessions import local_sessions, stitch_pieces, stitch_sessions
+from shoplens.operators.sessions import local_sessions, stitch_pieces
 from shoplens.operators.windows import top_n
 from shoplens.sources.storage import checkpointed, run_folder
 from shoplens.sources.tables import WEB_LOG_LINES, read_table, spread_small_scan
@@ -476,45 +476,75 @@ FROM g GROUP BY ip, sid
 def page_transitions(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Weighted moves between different pages (query removed) inside visits.
 
-    Within a visit, hits are ordered by time and then path; each pair of
-    consecutive hits on different pages is one move. Pairs inside one
-    (ip, hour) piece come from a window over that piece; a pair that spans
-    two pieces of the same visit joins the last hit of one piece to the
-    first of the next. Returns ``src``, ``dst``, ``weight``.
+    Within a visit, hits are ordered by time and then page; each pair of
+    consecutive hits on different pages is one move. One windowed pass over
+    (ip, hour) pieces emits a tagged row for every move inside a piece and
+    for each piece's first and last hit; one aggregation turns those into
+    move weights and piece endpoints, a small table saved with a checkpoint.
+    The pieces are then stitched into visits, and a move that spans two
+    pieces of the same visit joins one piece's last page to the next
+    piece's first. The log is sorted once. Returns ``src``, ``dst``,
+    ``weight``.
     """
     pages = hits.select("ip", "ts", strip_query("path").alias("page"))
     local = local_sessions(pages, "ip", "ts", gap_seconds, tie_break="page")
     w = Window.partitionBy("ip", "_bucket").orderBy("ts", "page")
-    inner = (
-        local.select(
-            F.lag("page").over(w).alias("src"),
-            F.col("page").alias("dst"),
-            (F.lag("_local").over(w) == F.col("_local")).alias("same"),
-        )
-        .where(F.col("same") & (F.col("src") != F.col("dst")))
-        .select("src", "dst")
-    )
-    pieces = stitch_sessions(
-        local,
+    marked = local.select(
         "ip",
+        "_bucket",
+        "_local",
         "ts",
-        gap_seconds,
-        extra=[
-            F.min(F.struct("ts", "page")).alias("_head"),
-            F.max(F.struct("ts", "page")).alias("_tail"),
-        ],
+        "page",
+        F.lag("page").over(w).alias("prev_page"),
+        F.coalesce(F.lag("_local").over(w) == F.col("_local"), F.lit(False)).alias("continues"),
+        F.coalesce(F.lead("_local").over(w) != F.col("_local"), F.lit(True)).alias("is_last"),
+    )
+
+    def tagged(kind: int, src, dst, in_piece: bool):
+        def piece(name, cast):
+            return (F.col(name) if in_piece else F.lit(None).cast(cast)).alias(name)
+
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            src.alias("src"),
+            dst.alias("dst"),
+            piece("ip", "string"),
+            piece("_bucket", "timestamp_ntz"),
+            piece("_local", "bigint"),
+            (F.col("ts") if in_piece else F.lit(None).cast("timestamp_ntz")).alias("ts"),
+        )
+
+    move = F.when(
+        F.col("continues") & (F.col("prev_page") != F.col("page")),
+        tagged(0, F.col("prev_page"), F.col("page"), in_piece=False),
+    )
+    first = F.when(~F.col("continues"), tagged(1, F.col("page"), F.lit(None).cast("string"), in_piece=True))
+    last = F.when(F.col("is_last"), tagged(2, F.col("page"), F.lit(None).cast("string"), in_piece=True))
+    emitted = marked.select(F.inline(F.filter(F.array(move, first, last), lambda x: x.isNotNull())))
+    summary = checkpointed(
+        emitted.groupBy("kind", "src", "dst", "ip", "_bucket", "_local").agg(
+            F.count(F.lit(1)).alias("n"), F.min("ts").alias("ts")
+        )
+    )
+    inner = summary.where(F.col("kind") == 0).select("src", "dst", F.col("n").alias("weight"))
+    firsts = summary.where(F.col("kind") == 1).select(
+        "ip", "_bucket", "_local", F.col("ts").alias("_first"), F.col("src").alias("_head")
+    )
+    lasts = summary.where(F.col("kind") == 2).select(
+        "ip", "_bucket", "_local", F.col("ts").alias("_last"), F.col("src").alias("_tail")
     )
+    pieces = stitch_pieces(firsts.join(lasts, on=["ip", "_bucket", "_local"]), "ip", gap_seconds)
     order = Window.partitionBy("ip").orderBy("_first", "_bucket", "_local")
     across = (
         pieces.select(
-            F.lag("_tail").over(order)["page"].alias("src"),
-            F.col("_head")["page"].alias("dst"),
+            F.lag("_tail").over(order).alias("src"),
+            F.col("_head").alias("dst"),
             F.col("starts_session"),
         )
         .where(~F.col("starts_session") & (F.col("src") != F.col("dst")))
-        .select("src", "dst")
+        .select("src", "dst", F.lit(1).cast("bigint").alias("weight"))
     )
-    return inner.unionByName(across).groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return inner.unionByName(across).groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
 
 
 PAGE_TRANSITIONS_SQL = f"""
