@@ -101,8 +101,9 @@ def _slots(spark: SparkSession, plan: list[tuple[int, int, int]], block_words: i
     rank = F.row_number().over(Window.partitionBy("source_no", "piece").orderBy("place")) - 1
     epoch = F.floor(F.col("rank") / F.col("per_epoch"))
     start = F.col("block") * block_words
+    # Spark takes generated rows for a small table; the hint keeps it from broadcasting them.
     return (
-        places.join(before, ["source_no", "piece"])
+        places.join(before.hint("merge"), ["source_no", "piece"])
         .withColumn("rank", rank + F.col("earlier"))
         .withColumn("epoch", epoch)
         .withColumn("block", F.col("rank") % F.col("per_epoch"))
@@ -196,7 +197,7 @@ def mix_sources(
     past = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("block_take"))
     plan = [(i, size, int(target)) for i, (_, size, target) in enumerate(targets)]
     mix = (
-        parts.join(_slots(spark, plan, block_words), ["source_no", "block"])
+        parts.join(_slots(spark, plan, block_words).hint("merge"), ["source_no", "block"])
         .select(
             "place",
             "epoch",
