@@ -34,7 +34,7 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes end to end, and where each text starts (NULL counts as empty)."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data and at[-1] > at[0] else np.zeros(0, np.uint8)
@@ -62,6 +62,12 @@ def prefix_hashes(raw: np.ndarray) -> np.ndarray:
     return out
 
 
+def run_hashes(prefix: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` consecutive bytes."""
+    count = max(0, len(prefix) - size)
+    return mixed((prefix[size:] - prefix[:count]) * powers(BASE_INVERSE, count)[:count])
+
+
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and past-the-end byte of every word, and the number of words before each text.
 
@@ -92,3 +98,25 @@ def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * BASE + words[k : k + count]
     return mixed(out)
+
+
+def window_anchors(grams: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` consecutive hashes, the place of its smallest, leftmost on ties.
+
+    Equal runs have their anchor at the same relative place, so two texts
+    that share a run also share its anchor. Blockwise running minima from
+    both sides make the cost independent of ``width``.
+    """
+    count = len(grams) - width + 1
+    if count <= 0:
+        return np.zeros(0, np.int64)
+    # High bits: hash; low bits: place. Ties of the cut hash go to the left alike in equal runs.
+    bits = np.uint64(max(1, len(grams).bit_length()))
+    keys = ((grams >> bits) << bits) | np.arange(len(grams), dtype=np.uint64)
+    padded = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max)
+    padded[: len(keys)] = keys
+    blocks = padded.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    smallest = np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
+    return (smallest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
