@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.hashing import text_bytes, text_slices
 from shoplens.llm.tables import DOCUMENTS, LABELS, stored
 from shoplens.sources.tables import read_table
 
@@ -22,30 +23,27 @@ TARGET_ROWS = 20_000
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash bucket of the n-gram at each byte, and where each text's n-grams start and end."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    _, offsets, data = texts.buffers()
-    at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    raw = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data else np.zeros(0, np.uint8)
+    raw, at = text_bytes(texts)
     count = max(0, len(raw) - GRAM_BYTES + 1)
     code = np.zeros(count, np.uint32)
     for k in range(GRAM_BYTES):
         code = (code << np.uint32(8)) | raw[k : k + count]
-    start = at[:-1] - at[0]
-    end = np.maximum(start, at[1:] - at[0] - GRAM_BYTES + 1)
-    return (code * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS), start, end
+    end = np.maximum(at[:-1], at[1:] - GRAM_BYTES + 1)
+    return (code * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS), np.minimum(at[:-1], count), np.minimum(end, count)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-gram counts of one partition: in all texts and in those marked as target."""
     total = np.zeros((2, BUCKETS), np.int64)
     for batch in batches:
-        grams, start, end = _grams(batch["text"])
-        # +1 where a text begins and -1 where it ends gives 1 exactly at its n-grams.
-        for row, use in enumerate((np.ones(len(start), bool), np.asarray(batch["target"]))):
-            inside = np.zeros(len(grams) + 1, np.int8)
-            np.add.at(inside, np.minimum(start[use], len(grams)), 1)
-            np.add.at(inside, np.minimum(end[use], len(grams)), -1)
-            total[row] += np.bincount(grams[np.cumsum(inside[:-1], dtype=np.int8) > 0], minlength=BUCKETS)
+        for rows in text_slices(batch["text"]):
+            grams, start, end = _grams(batch["text"][rows])
+            # +1 where a text begins and -1 where it ends gives 1 exactly at its n-grams.
+            for row, use in enumerate((slice(None), batch["target"][rows].to_numpy(zero_copy_only=False))):
+                inside = np.zeros(len(grams) + 1, np.int32)
+                np.add.at(inside, start[use], 1)
+                np.add.at(inside, end[use], -1)
+                total[row] += np.bincount(grams[np.cumsum(inside[:-1]) > 0], minlength=BUCKETS)
     seen = np.flatnonzero(total[0])
     yield pa.RecordBatch.from_arrays(
         [pa.array(seen), pa.array(total[0][seen]), pa.array(total[1][seen])], ["bucket", "raw", "target"]
@@ -74,10 +72,12 @@ def log_weight(text: Column, ratio: np.ndarray) -> Column:
     """Log importance weight of a text: the sum of its n-grams' log ratios (0 when it has none)."""
 
     def weigh(texts: pa.Array) -> pa.Array:
-        grams, start, end = _grams(texts)
-        total = np.concatenate([[0.0], np.cumsum(ratio[grams])])
-        last = len(grams)
-        return pa.array(total[np.minimum(end, last)] - total[np.minimum(start, last)])
+        weights = [np.zeros(0)]
+        for rows in text_slices(texts):
+            grams, start, end = _grams(texts[rows])
+            total = np.concatenate([[0.0], np.cumsum(ratio[grams])])
+            weights.append(total[end] - total[start])
+        return pa.array(np.concatenate(weights))
 
     return F.arrow_udf(weigh, "double")(text)
 
