@@ -219,7 +219,7 @@ def repeated_windows(
         "repeat-marks",
     )
     pieces = (
-        docs.join(marks, "id")
+        docs.join(marks.hint("merge"), "id")
         .select("id", "text", "marks")
         .mapInArrow(_segments(passage), "head long, parts int, part int, id long, first long, text binary")
     )
@@ -265,7 +265,7 @@ def found_batch(
 def with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each document's ``id`` and ``text`` with its list of ranges (NULL if it has none)."""
     listed = ranges.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    return docs.join(listed, "id", "left").select("id", "text", "ranges")
+    return docs.join(listed.hint("merge"), "id", "left").select("id", "text", "ranges")
 
 
 def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
