@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Sequence
+from array import array
+from collections.abc import Callable, Sequence
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +22,13 @@ SPACE = "▁"
 # Stands for a literal U+2581 while a text is encoded. A lone surrogate is
 # never part of valid text.
 LITERAL_SPACE_MARK = "\ud800"
-PIECE_RUN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
+# No piece crosses the start of a word or a line feed.
+PIECE_RUN = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+
+UNREACHED = float("-inf")
 
 # Encoded words each task remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
 
 
 def default_model() -> str:
@@ -31,6 +36,19 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+class _Words(dict):
+    """Encoded words by text; a new one is encoded when it is asked for."""
+
+    def __init__(self, segment: Callable[[str], list[int]]):
+        self.segment = segment
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        ids = self[word] = array("i", self.segment(word)).tobytes()
+        return ids
+
+
 class PieceCoder:
     """Best-scoring segmentation of texts into the pieces of one vocabulary.
 
@@ -44,7 +62,9 @@ class PieceCoder:
     def __init__(self, model: bytes):
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.bytes_of: list[bytes] = []
+        self.length_of: list[int] = []
         self.byte_piece = [0] * 256
+        self.known: set[str] = set()  # characters that are pieces themselves
         self.automaton = ahocorasick.Automaton()
         scores = [vocabulary.get_score(i) for i in range(vocabulary.get_piece_size())]
         if all(float(s).is_integer() for s in scores):
@@ -52,9 +72,9 @@ class PieceCoder:
             # piece's probability is about inverse to its rank.
             total = math.log(math.log(len(scores)) + 1)
             scores = [-math.log(1 - s) - total for s in scores]
-        lowest = min(scores)
         for i, score in enumerate(scores):
             piece = vocabulary.id_to_piece(i)
+            self.length_of.append(len(piece))
             if vocabulary.is_byte(i):
                 value = int(piece[3:-1], 16)
                 self.byte_piece[value] = i
@@ -62,60 +82,59 @@ class PieceCoder:
             elif vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i):
                 self.bytes_of.append(b"")
             else:
-                if SPACE in piece.lstrip(SPACE):
-                    raise ValueError(f"piece {i} holds a space mark after its start")
+                if SPACE in piece.lstrip(SPACE) or "\n" in piece:
+                    raise ValueError(f"piece {i} crosses the start of a word or line")
                 self.automaton.add_word(piece, (len(piece), score, i))
+                if len(piece) == 1:
+                    self.known.add(piece)
                 self.bytes_of.append(piece.replace(SPACE, " ").encode())
         self.automaton.make_automaton()
-        # Dearer than any piece, so bytes are used only where no piece fits.
-        self.byte_score = 2 * lowest - 10
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.known_characters = "".join(map(re.escape, sorted(self.known)))
+        self.words = _Words(self.segment)
 
-    def segment(self, word: str) -> tuple[int, ...]:
+    def segment(self, word: str) -> list[int]:
         """Piece ids of one word by a single pass over its characters."""
         size = len(word)
-        best = [0.0] + [float("-inf")] * size
-        came: list[tuple[int, int]] = [(0, -1)] * (size + 1)
-        matches = self.automaton.iter(word)
-        end, found = next(matches, (size, None))
-        for at in range(size):
-            # A byte fallback can always go on from the position before.
-            best[at + 1] = best[at] + self.byte_score
-            came[at + 1] = (at, -1)
-            while end == at:
-                length, score, piece = found
-                start = at + 1 - length
-                if best[start] + score > best[at + 1]:
-                    best[at + 1] = best[start] + score
-                    came[at + 1] = (start, piece)
-                end, found = next(matches, (size, None))
+        best = [0.0] + [UNREACHED] * size
+        came = [0] * (size + 1)
+        # Matches come in order of their last character.
+        for end, (length, score, piece) in self.automaton.iter(word):
+            end += 1
+            score += best[end - length]
+            if score > best[end]:
+                best[end] = score
+                came[end] = piece
+        if best[size] == UNREACHED:
+            return self.segment_with_bytes(word)
+        ids = []
+        while size:
+            piece = came[size]
+            ids.append(piece)
+            size -= self.length_of[piece]
+        ids.reverse()
+        return ids
+
+    def segment_with_bytes(self, word: str) -> list[int]:
+        """Piece ids of a word that pieces alone do not cover: its unknown characters become bytes."""
         ids: list[int] = []
-        at = size
-        while at:
-            start, piece = came[at]
-            if piece >= 0:
-                ids.append(piece)
-            else:
-                char = {SPACE: " ", LITERAL_SPACE_MARK: SPACE}.get(word[start], word[start])
-                ids.extend(self.byte_piece[b] for b in reversed(char.encode()))
-            at = start
-        return tuple(reversed(ids))
+        for run in re.split(f"([^{self.known_characters}])", word):
+            if len(run) == 1 and run not in self.known:
+                char = {SPACE: " ", LITERAL_SPACE_MARK: SPACE}.get(run, run)
+                ids += [self.byte_piece[b] for b in char.encode()]
+            elif run:
+                ids += self.segment(run)
+        return ids
 
-    def encode(self, text: str) -> list[int]:
-        """Piece ids of a text. Like the vocabulary's own encoder, it puts one space in front."""
+    def encode_raw(self, text: str) -> bytes:
+        """Piece ids of a text as 32-bit numbers. Like the vocabulary's own encoder, it puts one space in front."""
         if not text:
-            return []
+            return b""
         marked = SPACE + text.replace(SPACE, LITERAL_SPACE_MARK).replace(" ", SPACE)
-        ids: list[int] = []
-        words = self.words
-        for word in PIECE_RUN.findall(marked):
-            known = words.get(word)
-            if known is None:
-                if len(words) >= REMEMBERED_WORDS:
-                    words.clear()
-                known = words[word] = self.segment(word)
-            ids += known
-        return ids
+        return b"".join(map(self.words.__getitem__, PIECE_RUN.findall(marked)))
+
+    def encode(self, text: str) -> list[int]:
+        """Piece ids of one text."""
+        return np.frombuffer(self.encode_raw(text), np.int32).tolist()
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of piece ids, without the space that encoding put in front."""
@@ -141,7 +160,11 @@ def encode_pieces(text: Column, model: bytes) -> Column:
 
     def encode(texts: pa.Array) -> pa.Array:
         coder = held.get()
-        return pa.array([None if t is None else coder.encode(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        ids = [coder.encode_raw(text.as_py() or "") for text in texts]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        missing = texts.is_null() if texts.null_count else None
+        flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat, mask=missing)
 
     return F.arrow_udf(encode, "array<int>")(text)
 
@@ -153,7 +176,7 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     def decode(rows: pa.Array) -> pa.Array:
         coder = held.get()
-        return pa.array([None if r is None else coder.decode(r) for r in rows.to_pylist()], pa.string())
+        return pa.array([coder.decode(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
 
