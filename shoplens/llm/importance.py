@@ -20,6 +20,9 @@ BUCKETS = 1 << BUCKET_BITS
 # The target model is fitted on at most this many labelled good documents.
 TARGET_ROWS = 20_000
 
+# Share of held-out good text that may fall below the allowance for unseen text.
+SPARED_SHARE = 0.01
+
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash bucket of the n-gram at each byte, and where each text's n-grams start and end."""
@@ -115,6 +118,23 @@ def kth_largest(df: DataFrame, column: str, k: int, bins: int = 4096) -> float:
     return low
 
 
+def drift(held_out: DataFrame) -> float:
+    """How much less per n-gram good documents can weigh that the model has not seen.
+
+    A model fitted on a sample takes the words and languages it saw rarely
+    for bad. The allowance is the loss that all but ``SPARED_SHARE`` of the
+    held-out good text stays within; it shrinks as the sample grows.
+    ``held_out`` has ``weight`` and ``grams`` of at most ``TARGET_ROWS`` rows.
+    """
+    rows = held_out.where("grams > 0").toPandas()
+    if rows.empty:
+        return 0.0
+    loss = -(rows["weight"] / rows["grams"]).to_numpy()
+    order = np.argsort(-loss)
+    share = np.cumsum(rows["grams"].to_numpy()[order]) / rows["grams"].sum()
+    return max(0.0, float(loss[order][np.searchsorted(share, SPARED_SHARE)]))
+
+
 def resample(
     docs: DataFrame,
     labels: DataFrame,
@@ -125,32 +145,36 @@ def resample(
     """Sampling key of a document and the smallest key that is kept.
 
     Two hashed n-gram models are fitted: one on labelled good documents (at
-    most ``target_rows`` of them, chosen by a hash of the id), one on all
-    documents. A document's importance weight is the ratio of its
-    probabilities under the two. Log weight plus Gumbel noise, cut at the
-    k-th largest, draws k documents without replacement in proportion to
-    their weights; k is the number of documents that are more likely good
-    than not.
+    most ``target_rows`` of them, chosen by a hash of the id; a quarter is
+    held out, see ``drift``), one on all documents. A document's importance
+    weight is the ratio of its probabilities under the two. Log weight plus
+    Gumbel noise, cut at the k-th largest, draws k documents without
+    replacement in proportion to their weights; k is the number of documents
+    that are more likely good than not.
 
     A NULL or empty text weighs 1, the same under both models. Equal texts
     differ only by noise. Documents tied at the cut are all kept. Without
     documents or good labels everything is kept.
     """
-    good = labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
-    counts = labels.agg(F.avg(F.col("quality").cast("double")).alias("share")).first()
-    if not counts["share"]:
+    share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
+    if not share:
         return F.lit(0.0), 0.0
+    good = labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
     sample = good.orderBy(F.xxhash64("good_id"), "good_id").limit(target_rows)
-    marked = docs.join(F.broadcast(sample), F.col(id_col) == F.col("good_id"), "left").select(
-        F.col(text_col).alias("text"), F.col("good_id").isNotNull().alias("target")
-    )
-    weight = log_weight(F.col(text_col), fit_log_ratio(marked))
+    sample = F.broadcast(sample.withColumn("held_out", F.pmod(F.xxhash64("good_id", F.lit(1)), F.lit(4)) == 0))
+    same = F.col(id_col) == F.col("good_id")
+    text = F.col(text_col)
+    marked = docs.join(sample, same, "left").select(text.alias("text"), F.coalesce(~F.col("held_out"), F.lit(False)).alias("target"))
+    ratio = fit_log_ratio(marked)
+    grams = F.greatest(F.coalesce(F.octet_length(text), F.lit(0)) - GRAM_BYTES + 1, F.lit(0))
+    unseen = docs.join(sample.where("held_out"), same).select(log_weight(text, ratio).alias("weight"), grams.alias("grams"))
+    weight = log_weight(text, ratio) + drift(unseen) * grams
     scores = stored(
-        docs.select(weight.alias("weight"), F.col(id_col).alias("id")).select("weight", (F.col("weight") + gumbel(F.col("id"))).alias("key")),
+        docs.select(F.col(id_col).alias("id"), weight.alias("weight")).select("weight", (F.col("weight") + gumbel(F.col("id"))).alias("key")),
         "importance",
     )
     # P(good | text) = share * weight, so half is passed at weight = 1 / (2 share).
-    k = scores.where(F.col("weight") >= -np.log(2 * counts["share"])).count()
+    k = scores.where(F.col("weight") >= -np.log(2 * share)).count()
     cut = kth_largest(scores, "key", k) if k else float("inf")
     return weight + gumbel(F.col(id_col)), cut
 
