@@ -45,6 +45,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One document of each group of equal texts, with all its columns."""
+    kept = exact_duplicates(docs).where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi")
+
+
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of equal texts and whether it is the one that stays."""
     return exact_duplicates(read_table(spark, data_dir, DOCUMENTS))

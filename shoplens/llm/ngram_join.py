@@ -216,7 +216,8 @@ def near_duplicates(
         .agg(F.min("id").alias("first_id"), F.any_value("signatures").alias("signatures")),
         "ngram-classes",
     )
-    signed = classes.select(F.col("first_id").alias("id"), F.explode("signatures").alias("signature"))
+    # One exchange by signature serves both the grouping and the way back.
+    signed = classes.select(F.col("first_id").alias("id"), F.explode("signatures").alias("signature")).repartition("signature")
     heads = signed.groupBy("signature").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("last > head")
     listed = stored(signed.join(heads.drop("last"), "signature").select("head", "id").distinct(), "ngram-candidates")
 
@@ -234,9 +235,10 @@ def near_duplicates(
             sets = pa.array([s.tobytes() for s in shingle_sets(batch["text"], shingle_words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["id"], batch["places"], sets], ["id", "places", "shingles"])
 
+    # The lists grow with the documents, so they are never broadcast to them.
     place = "array<struct<head:long,block:long,blocks:long>>"
     members = (
-        texts.join(dealt, "id")
+        texts.join(dealt.hint("merge"), "id")
         .select("id", "places", "text")
         .mapInArrow(with_sets, f"id long, places {place}, shingles binary")
         .select("id", F.explode("places").alias("place"), "shingles")
@@ -256,6 +258,12 @@ def near_duplicates(
     )
 
 
+def dissimilar_documents(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns."""
+    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by 90% similarity of their three-word shingles."""
     return near_duplicates(read_table(spark, data_dir, DOCUMENTS), shingle_words=3, percent=90)
