@@ -17,8 +17,16 @@ INVOICE_DATE_FORMAT = "dd-MM-yyyy H.mm"
 # Typed event dates, month first, e.g. "4/5/2020" or "04/05/2020".
 MONTH_DAY_YEAR_FORMAT = "M/d/y"
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_MONTH_DAY_YEAR_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]+$"
+# Spark's parser takes more digits and signs than the invoice format shows.
+_SHAPES = {INVOICE_DATE_FORMAT: r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{1,2}\.[0-9]{2}\z"}
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_MONTH_DAY_YEAR_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]+\z"
+
+
+def _shaped(col: Column | str, fmt: str) -> Column:
+    """The text, or NULL where it does not look like the format."""
+    c = as_col(col)
+    return F.when(c.rlike(_SHAPES[fmt]), c) if fmt in _SHAPES else c
 
 
 def parse_timestamp(col: Column | str, fmt: str = INVOICE_DATE_FORMAT) -> Column:
@@ -26,7 +34,7 @@ def parse_timestamp(col: Column | str, fmt: str = INVOICE_DATE_FORMAT) -> Column
 
     The wall-clock time is kept as written, whatever the session time zone.
     """
-    c = as_col(col)
+    c = _shaped(col, fmt)
     return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
 
 
@@ -44,7 +52,7 @@ def parse_date(col: Column | str, fmt: str = INVOICE_DATE_FORMAT, strict: bool =
     impossible dates (30 February) give NULL, or fail the job when
     ``strict`` is set. The result does not depend on the session's ANSI mode.
     """
-    parsed = F.try_to_date(as_col(col), fmt)
+    parsed = F.try_to_date(_shaped(col, fmt), fmt)
     return strictly(parsed, col, f"a date as {fmt}") if strict else parsed
 
 

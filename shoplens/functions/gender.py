@@ -43,7 +43,8 @@ def gender_label(col: Column | str, rules: Rules = GENDER_RULES, default: str =
     text = F.lower(as_col(col))
     expr = None
     for pattern, label in rules:
-        cond = text.rlike(pattern)
+        # "." is any character and "$" only the end of the text, line breaks included.
+        cond = text.rlike("(?s)" + pattern.replace("$", r"\z"))
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     if expr is None:
         return F.lit(default)
@@ -57,14 +58,14 @@ def make_classifier(rules: Rules = LEGACY_GENDER_RULES, default: str = UNKNOWN):
     library, so Spark ships it to Python workers by value: they need not
     have this package installed.
     """
-    frozen = tuple(rules)
+    frozen = tuple((pattern.replace("$", r"\Z"), label) for pattern, label in rules)
 
     def classify(text):
         if text is None:
             return default
         lowered = text.lower()
         for pattern, label in frozen:
-            if re.search(pattern, lowered):
+            if re.search(pattern, lowered, re.DOTALL):
                 return label
         return default
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT
 from shoplens.sources.storage import checkpointed as _saved
 
 
@@ -20,7 +19,6 @@ def connected_components(
     edges: DataFrame,
     src: str = "src",
     dst: str = "dst",
-    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Label every node with the smallest node id in its connected component.
 
@@ -29,21 +27,16 @@ def connected_components(
     (a node takes its label's label), which roughly halves the remaining
     distance each round. Labels only decrease and always name a node of the
     same component, so the loop ends exactly when no label changes, and
-    every component then carries its minimum. The label table has one row
-    per node in every round, so whether to broadcast it is decided once.
+    every component then carries its minimum.
     Returns columns ``node`` and ``label``.
     """
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     undirected = _saved(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = _saved(undirected.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    small = labels.limit(broadcast_row_limit + 1).count() <= broadcast_row_limit
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
 
     while True:
         nbr_min = (
-            undirected.join(side(labels.select(F.col("node").alias("b"), F.col("label").alias("nl"))), on="b")
+            undirected.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), on="b")
             .groupBy("a")
             .agg(F.min("nl").alias("nbr"))
         )
@@ -52,7 +45,7 @@ def connected_components(
         )
         hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = _saved(
-            stepped.join(side(hop), on="label", how="left").select(
+            stepped.join(hop, on="label", how="left").select(
                 "node", "old", F.least("label", F.coalesce("hop", "label")).alias("label")
             )
         )
@@ -71,7 +64,6 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     rounds_per_check: int = 4,
-    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Stationary visit probability of a weighted random walk with teleporting.
 
@@ -97,13 +89,12 @@ def pagerank(
     out_w = e.groupBy("p").agg(F.sum("w").alias("out_weight"))
     shares = _saved(e.join(out_w, on="p").select("p", "q", (F.col("w") / F.col("out_weight")).alias("share")))
     base = _saved(nodes.select(F.col(node).alias("node")).distinct())
-    small = base.limit(broadcast_row_limit + 1).count() <= broadcast_row_limit
     state = base.select("node", F.lit(1.0).alias("delta"), F.lit(1.0).alias("y"))
     rounds = 0
     while True:
         rounds += 1
         sources = state.select(F.col("node").alias("p"), "delta")
-        moved = shares.join(F.broadcast(sources) if small else sources, on="p").select(
+        moved = shares.join(sources, on="p").select(
             F.col("q").alias("node"), (F.col("share") * F.col("delta")).alias("c"), F.lit(0.0).alias("y")
         )
         kept = state.select("node", F.lit(0.0).alias("c"), "y")

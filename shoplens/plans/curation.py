@@ -139,7 +139,7 @@ def invoice_lines_curate(
     good, rejects = curate_invoice_lines(read_table(spark, data_dir, INVOICE_LINES))
     write_curated(good, curated_path)
     rejects.write.mode("overwrite").parquet(rejects_path)
-    return read_curated(spark, curated_path)
+    return spark.read.schema(good.schema).parquet(curated_path).select(*CURATED_COLUMNS)
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:

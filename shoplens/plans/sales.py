@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_date
 from shoplens.functions.money import MONEY, cents_to_money, line_cents, price_cents
-from shoplens.operators.joins import broadcast_when_small
 from shoplens.operators.ranking import top_counts_with_total
 from shoplens.operators.sampling import sample_by_key, split_by_key
 from shoplens.operators.windows import running_total, top_n, top_n_per_group, trailing_total, with_previous
@@ -172,8 +171,13 @@ def merge_weekly_summary(
     late_lines: DataFrame,
     all_lines: DataFrame,
     year: int = DEFAULT_YEAR,
+    merged_path: str | None = None,
 ) -> DataFrame:
-    """Merge a late batch of lines into a saved weekly summary and return the new table.
+    """Merge a late batch of lines into a saved weekly summary, save it anew and return it.
+
+    The merged summary goes to ``merged_path``, or a new folder under the
+    session's shared folder; the one at ``summary_path`` stays as it is, so a
+    crash half-way loses nothing.
 
     Every (Country, WeekNumber) the batch touches is recomputed from
     ``all_lines`` (the lines including the batch) and replaces or adds its
@@ -192,13 +196,13 @@ def merge_weekly_summary(
     dated_all = _dated(all_lines, "Country", "InvoiceNo", "Quantity", "UnitPrice", "InvoiceDate").withColumn(
         "WeekNumber", F.weekofyear("date").cast("int")
     )
-    affected = dated_all.join(broadcast_when_small(touched), on=["Country", "WeekNumber"], how="left_semi")
+    affected = dated_all.join(touched, on=["Country", "WeekNumber"], how="left_semi")
     recomputed = weekly_summary_of(affected.drop("WeekNumber", "date"), year)
     stored = spark.read.parquet(summary_path)
     kept = stored.join(touched, on=["Country", "WeekNumber"], how="left_anti")
-    merged = checkpointed(kept.unionByName(recomputed))
-    write_weekly_summary(merged, summary_path)
-    return spark.read.parquet(summary_path).orderBy("Country", "WeekNumber")
+    merged_path = merged_path or run_folder(spark, "weekly_sales_summary")
+    write_weekly_summary(kept.unionByName(recomputed), merged_path)
+    return spark.read.parquet(merged_path).orderBy("Country", "WeekNumber")
 
 
 WEEKLY_SALES_SUMMARY_SQL = f"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.gender import GENDER_RULES, LEGACY_GENDER_RULES, gender_label, legacy_gender
 from shoplens.functions.udfs import column_udf, register_sql_function
 from shoplens.sources.files import read_csv_declared
+from shoplens.sources.storage import run_folder
 from shoplens.sources.tables import SURVEY_QUESTIONS, SURVEY_RESPONSES, SURVEY_SCHEMA, read_table
 
 DEFAULT_MAX_AGE = 40
@@ -164,15 +165,15 @@ def ingest_survey_csv(
     """Load a survey CSV export with its declared columns and types and store it as Parquet.
 
     Only an empty unquoted field is NULL, so the text ``NA`` stays text.
-    Quoted fields may span lines. When ``expected_rows`` is given, the load
-    fails unless exactly that many sheets were read, so a truncated or
-    mis-quoted export is not stored. Returns the stored table.
+    Quoted fields may span lines. The export is loaded into a folder of its
+    own first. A value of the wrong type, or a row count other than
+    ``expected_rows`` (if given), fails the load and leaves the table at
+    ``table_path`` as it was. Returns the stored table.
     """
-    sheets = read_csv_declared(spark, csv_path, SURVEY_SCHEMA, multi_line=True)
+    loaded = f"{run_folder(spark, 'survey_ingest')}/loaded"
+    read_csv_declared(spark, csv_path, SURVEY_SCHEMA, multi_line=True, strict=True).write.parquet(loaded)
+    sheets = spark.read.parquet(loaded)
+    if expected_rows is not None and (got := sheets.count()) != expected_rows:
+        raise ValueError(f"survey export has {got} rows, expected {expected_rows}")
     sheets.write.mode("overwrite").parquet(table_path)
-    stored = spark.read.parquet(table_path)
-    if expected_rows is not None:
-        got = stored.count()
-        if got != expected_rows:
-            raise ValueError(f"survey export has {got} rows, expected {expected_rows}")
-    return stored
+    return spark.read.parquet(table_path)

@@ -40,7 +40,7 @@ from shoplens.operators.rows import select_where
 from shoplens.operators.sessions import local_sessions, stitch_pieces
 from shoplens.operators.windows import top_n
 from shoplens.sources.storage import checkpointed, run_folder
-from shoplens.sources.tables import WEB_LOG_LINES, read_table, spread_small_scan
+from shoplens.sources.tables import WEB_LOG_LINES, read_table
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -88,9 +88,14 @@ GOOD_HITS_DUCKDB = f"""
 _SITE_DUCKDB = "array_to_string(string_split(r, '/')[1:3], '/')"
 
 
-def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log table, one ``value`` per line, spread over all cores for parsing."""
-    return spread_small_scan(read_table(spark, data_dir, WEB_LOG_LINES))
+def read_log(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """The raw log table, one ``value`` per line.
+
+    ``partitions`` deals the lines out before they are parsed, which helps
+    when the table is stored in fewer pieces than there are cores.
+    """
+    log = read_table(spark, data_dir, WEB_LOG_LINES)
+    return log.repartition(partitions) if partitions else log
 
 
 # --- parsing ---------------------------------------------------------------------
@@ -192,9 +197,11 @@ def access_log_curate(
     hits_path = hits_path or f"{base}/hits"
     rejects_path = rejects_path or f"{base}/rejects"
     hits, rejects = curate_hits(read_log(spark, data_dir))
+    # One group of files per day, not one per task and day.
+    hits = hits.hint("rebalance", "day")
     write_hits(hits, hits_path)
     rejects.write.mode("overwrite").parquet(rejects_path)
-    return spark.read.parquet(hits_path).select(*HIT_COLUMNS)
+    return spark.read.schema(hits.schema).parquet(hits_path).select(*HIT_COLUMNS)
 
 
 ACCESS_LOG_CURATE_SQL = f"""

@@ -66,10 +66,14 @@ def read_csv_declared(
     schema: StructType | str,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
     null_value: str | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
+    strict: bool = False,
 ) -> DataFrame:
     """Read CSV with a header and a declared schema.
 
+    With ``strict`` a value that does not fit its type fails the job instead
+    of becoming NULL.
+
     ``null_value`` is the text that means NULL; by default only an empty
     unquoted field does, so a text such as ``NA`` stays text. Set
     ``multi_line`` when quoted fields may hold line breaks (files are then
@@ -77,6 +81,7 @@ def read_csv_declared(
     """
     return _restore_empty_strings(
         _csv_reader(spark, null_value, multi_line)
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("timestampNTZFormat", timestamp_format)
         .option("timestampFormat", timestamp_format)
         .schema(schema)
@@ -89,7 +94,7 @@ def read_csv_inferred(
     path: str,
     sampling_ratio: float = 1.0,
     null_value: str | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV with a header, inferring each column's type from the values.
 
@@ -105,7 +110,7 @@ def read_csv_inferred(
 
 
 def read_csv_strings(
-    spark: SparkSession, path: str, null_value: str | None = None, multi_line: bool = False
+    spark: SparkSession, path: str, null_value: str | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Read CSV with a header, every column as text."""
     return _restore_empty_strings(
@@ -140,7 +145,7 @@ def write_text_lines(df: DataFrame, path: str, column: str = "value") -> None:
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as one row per line (``value``), without the line ends."""
-    return spark.read.text(path)
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def read_parquet_glob(spark: SparkSession, pattern: str) -> DataFrame:

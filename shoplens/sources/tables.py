@@ -65,21 +65,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table as a DataFrame."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer partitions than cores.
-
-    A small file stored as one Parquet row group is read by one task, which
-    leaves the other cores idle during CPU-heavy parsing. Such a scan is
-    redistributed round-robin (a cheap shuffle, since the data is small).
-    Worth it only before heavy per-row work such as regex parsing; for light
-    work the extra exchange costs more than it saves.
-    A large input already has more file splits than cores and is returned
-    unchanged, so no shuffle is added at scale. Only the plan is inspected;
-    no job runs.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

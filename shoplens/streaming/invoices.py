@@ -17,20 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.money import cents_to_money, line_cents
 from shoplens.plans.curation import CURATED_COLUMNS, ingest_invoice_batch
 from shoplens.sources.tables import INVOICE_LINES_SCHEMA
-from shoplens.streaming.tables import replace_rows, start_query
+from shoplens.streaming.tables import newest_rows, save_batch, start_query
 
 TOTALS_KEYS = ("Country", "InvoiceNo")
-# Invoice numbers per table partition of the totals table. Invoices arrive
-# roughly in number order, so a batch touches only the newest partitions.
-INVOICES_PER_BUCKET = 100_000
-
-
-def invoice_bucket(invoice_no) -> F.Column:
-    """Table partition of an invoice: its number (without a leading C) divided by the bucket width."""
-    digits = F.regexp_extract(invoice_no, r"^C?([0-9]+)$", 1)
-    return F.coalesce(
-        F.floor(digits.try_cast("decimal(38,0)") / F.lit(INVOICES_PER_BUCKET)).cast("bigint"), F.lit(-1)
-    )
+TOTALS_SCHEMA = "Country string, InvoiceNo string, TotalQuantity bigint, InvoiceValue decimal(38,2), batch bigint"
 
 
 def start_invoice_totals_stream(
@@ -46,7 +36,7 @@ def start_invoice_totals_stream(
 
     Exact cent sums per (Country, InvoiceNo) live in Spark's state store;
     each micro-batch emits the invoices it changed with their full totals,
-    and those rows replace the stored ones (see ``replace_rows``).
+    which are stored beside earlier ones (see ``save_batch``).
     """
     reader = spark.readStream.schema(INVOICE_LINES_SCHEMA)
     if max_files_per_trigger:
@@ -62,9 +52,8 @@ def start_invoice_totals_stream(
             *TOTALS_KEYS,
             "TotalQuantity",
             cents_to_money("cents").alias("InvoiceValue"),
-            invoice_bucket(F.col("InvoiceNo")).alias("bucket"),
         )
-        replace_rows(rows, table_path, TOTALS_KEYS, "bucket")
+        save_batch(rows, table_path, batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     return start_query(writer, checkpoint_path, available_now, interval)
@@ -72,7 +61,7 @@ def start_invoice_totals_stream(
 
 def read_invoice_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """The per-invoice totals table kept by ``start_invoice_totals_stream``."""
-    return spark.read.parquet(table_path).select(*TOTALS_KEYS, "TotalQuantity", "InvoiceValue")
+    return newest_rows(spark, table_path, TOTALS_KEYS, TOTALS_SCHEMA)
 
 
 def start_invoice_file_ingest(

@@ -1,52 +1,41 @@
-"""Keeping a Parquet table current from a stream's micro-batches.
-
-Parquet has no row-level update, so a batch's changed rows are merged by
-rewriting only the partitions they touch: the stored rows of those
-partitions minus the changed keys, plus the changed rows. The merge result
-is checkpointed before the overwrite, so the write never reads the files it
-replaces. Because each batch carries full current values for its keys (not
-increments), applying the same batch again gives the same table, which is
-what a restarted stream needs.
-
-Replacing partitions is not atomic in plain Parquet: a reader during the
-write, or a crash in the middle of the commit, can see a partition
-missing. A table format with transactional MERGE removes that window; the
-merge logic here maps one to one onto ``MERGE INTO ... WHEN MATCHED THEN
-UPDATE WHEN NOT MATCHED THEN INSERT``.
+"""Keeping Parquet tables current from a stream's micro-batches.
+
+Parquet has no row-level update, and replacing files in place can lose rows
+when a job dies half-way. So each batch's rows go to a folder of their own,
+named by the batch's number, and nothing stored before is touched. A batch
+carries full current values for its keys; readers take the newest row of
+each key. When a restarted stream repeats its last batch, only that batch's
+folder is written again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+BATCH = "batch"
 
-from shoplens.sources.files import read_parquet_if_exists
-from shoplens.sources.storage import checkpointed
 
+def save_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store one batch's current rows in its own folder of the table at ``path``."""
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
-def replace_rows(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
-    """Upsert ``updates`` into the table at ``path`` by ``keys``, rewriting touched partitions only."""
-    spark = updates.sparkSession
-    updates = checkpointed(updates)
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    stored = read_parquet_if_exists(spark, path)
-    merged = updates
-    if stored is not None:
-        kept = stored.where(F.col(partition_col).isin(touched)).join(
-            updates.select(*keys), on=list(keys), how="left_anti"
-        )
-        merged = checkpointed(kept.unionByName(updates))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+
+def newest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The table of ``save_batch``: for each key, the row of the latest batch that has it.
+
+    ``schema`` names the stored columns. To compact a table with many
+    batches, write this result to a new path as the first batch of a new table.
+    """
+    stored = spark.read.schema(schema).option("basePath", path).parquet(path)
+    columns = [c for c in stored.columns if c != BATCH]
+    values = [c for c in columns if c not in keys]
+    newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("row"))
+    return newest.select(*keys, "row.*").select(*columns)
 
 
 def replace_table(result: DataFrame, path: str) -> None:

@@ -20,7 +20,7 @@ from shoplens.streaming.tables import replace_table, start_query
 
 
 def _lines(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source_dir)

@@ -36,3 +36,17 @@ def test_instant_round_trip_and_hour_truncation(spark):
     assert back == [dt.datetime(2011, 3, 13, 2, 30, 15), dt.datetime(2011, 11, 6, 1, 59, 59)]
     hours = [r[0] for r in df.select(truncate_to_hour("t")).collect()]
     assert hours == [dt.datetime(2011, 3, 13, 2, 0), dt.datetime(2011, 11, 6, 1, 0)]
+
+
+def test_text_that_only_looks_right_is_not_parsed(spark):
+    from shoplens.functions.dates import parse_date, read_int
+    from shoplens.functions.gender import GENDER_RULES, gender_label, make_classifier
+
+    rows = ["06-09-2009 9.26", "06-09-2009 009.26", "06-09-+12009 9.26", "5\n", "f\n", "f\nm"]
+    df = spark.createDataFrame([(r,) for r in rows], "s string")
+    got = df.select(parse_date("s").isNotNull(), read_int("s").isNotNull(), gender_label("s")).collect()
+    assert [r[0] for r in got] == [True, False, False, False, False, False]
+    assert not any(r[1] for r in got)
+    assert [r[2] for r in got[4:]] == ["Unknown", "Female"]
+    classify = make_classifier(GENDER_RULES)
+    assert [classify(r) for r in rows[4:]] == ["Unknown", "Female"]

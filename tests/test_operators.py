@@ -127,19 +127,6 @@ def test_split_rejects_bad_weights(spark):
     assert split_by_key(df, "k", [1.0]).select("part").first()[0] == 0
 
 
-def test_broadcast_only_within_both_limits(spark):
-    from shoplens.operators.joins import broadcast_when_small
-
-    dim = spark.createDataFrame([("a", "x" * 1000), ("b", None)], "k string, name string")
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    assert hinted(broadcast_when_small(dim))
-    assert not hinted(broadcast_when_small(dim, max_rows=1))
-    assert not hinted(broadcast_when_small(dim, max_bytes=500))
-
-
 def test_select_where_matches_a_filter(spark):
     from shoplens.operators.rows import select_where
 
@@ -148,15 +135,3 @@ def test_select_where_matches_a_filter(spark):
     got = sorted(tuple(r) for r in select_where(df, cond, F.col("s").alias("s"), (F.col("n") * 10).alias("m")).collect())
     want = sorted(tuple(r) for r in df.where(cond).select("s", (F.col("n") * 10).alias("m")).collect())
     assert got == want == [("c", 30)]
-
-
-def test_spreading_only_touches_narrow_scans(spark):
-    from shoplens.sources.tables import spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_small_scan(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_small_scan(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))

@@ -2,32 +2,87 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from oracle import bag
 
-from shoplens.streaming.tables import replace_rows
+from shoplens.plans import survey
+from shoplens.sources.files import read_csv_strings, read_text_lines
+from shoplens.streaming import invoices
+from shoplens.streaming.tables import newest_rows, save_batch
 
-SCHEMA = "k string, v bigint, part bigint"
+SCHEMA = "k string, v bigint"
 
 
 def _table(spark, path):
-    return bag(spark.read.parquet(path).select("k", "v", "part").collect())
+    return bag(newest_rows(spark, path, ["k"], SCHEMA + ", batch bigint").collect())
+
 
+def _rows(spark, *rows):
+    return spark.createDataFrame(list(rows), SCHEMA)
 
-def test_upsert_inserts_updates_and_keeps_untouched_partitions(spark, scratch_dir):
+
+def test_newest_row_of_each_key_counts(spark, scratch_dir):
     path = f"{scratch_dir}/t"
-    replace_rows(spark.createDataFrame([("a", 1, 0), ("b", 2, 0), ("c", 3, 1)], SCHEMA), path, ["k"], "part")
-    assert _table(spark, path) == bag([("a", 1, 0), ("b", 2, 0), ("c", 3, 1)])
-    batch = spark.createDataFrame([("b", 20, 0), ("d", 4, 0)], SCHEMA)
-    replace_rows(batch, path, ["k"], "part")
-    expected = bag([("a", 1, 0), ("b", 20, 0), ("d", 4, 0), ("c", 3, 1)])
+    save_batch(_rows(spark, ("a", 1), ("b", 2), ("c", 3)), path, 0)
+    save_batch(_rows(spark, ("b", 20), ("d", None)), path, 1)
+    save_batch(_rows(spark), path, 2)
+    expected = bag([("a", 1), ("b", 20), ("c", 3), ("d", None)])
     assert _table(spark, path) == expected
-    # Replaying the same batch, as a restarted stream may, changes nothing.
-    replace_rows(batch, path, ["k"], "part")
+    # A restarted stream may repeat its last batch.
+    save_batch(_rows(spark, ("b", 20), ("d", None)), path, 1)
     assert _table(spark, path) == expected
 
 
-def test_empty_batch_leaves_table_alone(spark, scratch_dir):
-    path = f"{scratch_dir}/t"
-    replace_rows(spark.createDataFrame([("a", 1, 0)], SCHEMA), path, ["k"], "part")
-    replace_rows(spark.createDataFrame([], SCHEMA), path, ["k"], "part")
-    assert _table(spark, path) == bag([("a", 1, 0)])
+def test_totals_survive_a_batch_lost_while_it_was_written(spark, scratch_dir, monkeypatch):
+    columns = "InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate string, "
+    columns += "UnitPrice double, CustomerID bigint, Country string"
+    landing, table, progress = (os.path.join(scratch_dir, n) for n in ("landing", "table", "progress"))
+
+    def land(*lines):
+        rows = [(n, "1", None, q, None, 1.5, None, "Peru") for n, q in lines]
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        invoices.start_invoice_totals_stream(spark, landing, table, progress).awaitTermination()
+
+    land(("1", 2), ("2", 4))
+    run()
+    land(("1", 3))
+
+    def crash(rows, path, batch_id):
+        save_batch(rows.limit(0), path, batch_id)
+        raise RuntimeError("lost half-way")
+
+    with monkeypatch.context() as m:
+        m.setattr(invoices, "save_batch", crash)
+        with pytest.raises(Exception, match="lost half-way"):
+            run()
+    run()
+    got = {(r.InvoiceNo, r.TotalQuantity, str(r.InvoiceValue)) for r in invoices.read_invoice_totals(spark, table).collect()}
+    assert got == {("1", 5, "7.50"), ("2", 4, "6.00")}
+
+
+def test_a_bad_survey_export_leaves_the_table_alone(spark, mid_dir, scratch_dir):
+    from shoplens.sources.files import write_csv
+
+    good = survey.read_survey(spark, mid_dir).limit(20)
+    write_csv(good, f"{scratch_dir}/good")
+    table = f"{scratch_dir}/table"
+    assert survey.ingest_survey_csv(spark, f"{scratch_dir}/good", table, 20).count() == 20
+    write_csv(good.limit(3), f"{scratch_dir}/short")
+    write_csv(good.withColumn("Age", good["Country"]), f"{scratch_dir}/typed")
+    for name in ("short", "typed"):
+        with pytest.raises(Exception):
+            survey.ingest_survey_csv(spark, f"{scratch_dir}/{name}", table, 20)
+        assert spark.read.parquet(table).count() == 20
+
+
+def test_line_breaks_inside_values(spark, scratch_dir):
+    with open(f"{scratch_dir}/a.csv", "w", newline="") as f:
+        f.write('x,y\n"one\ntwo",3\n')
+    assert [tuple(r) for r in read_csv_strings(spark, f"{scratch_dir}/a.csv").collect()] == [("one\ntwo", "3")]
+    with open(f"{scratch_dir}/a.log", "w", newline="") as f:
+        f.write("one\rstill one\ntwo\n")
+    assert [r.value for r in read_text_lines(spark, f"{scratch_dir}/a.log").collect()] == ["one\rstill one", "two"]
