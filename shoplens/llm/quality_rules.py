@@ -34,23 +34,22 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     64-bit hashes within the document, so the cost of a very long text grows
     almost in proportion to its length.
     """
+    # Arrays that a lambda reads again and again are bound to a variable of an
+    # outer lambda. A caller's filter may move these expressions into its own
+    # condition; an array would then be built anew for each of its elements.
+    hashed = (
+        "transform(array(words), v -> sort_array(transform(slice(v, 1, greatest(size(v) - 2, 0)),"
+        " (w, i) -> struct(xxhash64(w, v[i + 1], v[i + 2]) AS h, i AS i))))[0]"
+    )
     # Positions whose window hash equals that of a neighbour in hash order.
-    starts = F.expr(
-        "sort_array(transform(filter(windows, (w, k) -> "
-        "(k > 0 AND windows[k - 1].h = w.h) OR get(windows, k + 1).h <=> w.h), w -> w.i))"
+    starts = (
+        f"transform(array({hashed}), v -> sort_array(transform(filter(v, (w, k) -> "
+        "(k > 0 AND v[k - 1].h = w.h) OR get(v, k + 1).h <=> w.h), w -> w.i)))[0]"
     )
     return (
         docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
         .withColumn("words", word_array(F.col("text")))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
-        .withColumn(
-            "windows",
-            F.expr(
-                "sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)),"
-                " (w, i) -> struct(xxhash64(w, words[i + 1], words[i + 2]) AS h, i AS i)))"
-            ),
-        )
-        .withColumn("starts", starts)
         .select(
             id_col,
             "text",
@@ -60,7 +59,7 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             # Each start covers three words, less those the start before it covers.
             F.expr(
-                "aggregate(starts, named_struct('n', 0L, 'last', -3),"
+                f"aggregate({starts}, named_struct('n', 0L, 'last', -3),"
                 " (a, i) -> named_struct('n', a.n + least(3, i - a.last), 'last', i), a -> a.n)"
             ).alias("n_repeat_words"),
         )
