@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,41 +50,65 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array([*starts, starts[-1] * 100 // percent + 1])
 
 
-def signatures(shingles: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
-    """Hashes of which any two sets of at least ``percent`` Jaccard similarity share one.
+def part_counts(percent: int, classes: np.ndarray) -> list[tuple[int, int]]:
+    """For each size class, the number of parts to sign and how many of them may be empty.
 
-    Two such sets of at most ``n`` members differ in at most
-    ``d = 2n (100 - percent) / (100 + percent)`` members. Dealt by hash into
-    ``d + 1`` parts, they agree entirely in at least one part, whose hash is a
-    signature. The number of parts depends on the size class; each set is
-    signed for its own class and the next larger one.
+    Similar sets of at most ``n`` members differ in at most
+    ``d = 2n (100 - percent) / (100 + percent)`` of them. Dealt by hash into
+    ``d + 1 + e`` parts, they agree entirely in ``e + 1`` parts, so in one
+    that has members if one of the sets leaves at most ``e`` parts empty.
+    ``e`` is twice what the smallest sets that sign for the class leave empty on average.
+    """
+    out = []
+    for level in range(len(classes) - 1):
+        differ = 2 * (int(classes[level + 1]) - 1) * (100 - percent) // (100 + percent)
+        least, empty = int(classes[max(0, level - 1)]), 0
+        for _ in range(4 if differ else 0):
+            parts = differ + 1 + empty
+            empty = math.ceil(2 * parts * math.exp(-least / parts))
+        out.append((differ + 1 + empty, empty))
+    return out
+
+
+def signatures(shingles: np.ndarray, classes: np.ndarray, parts_of: list[tuple[int, int]]) -> np.ndarray:
+    """Hashes of a set's parts, of which any two similar sets share one (see ``part_counts``).
+
+    Each set is signed for its own size class and the next larger one. Empty
+    parts, in which unlike sets agree as well, are signed only by a set that
+    has more of them than its class allows for.
     """
     out = []
     own = int(np.searchsorted(classes, len(shingles), "right")) - 1
     spread = mixed(shingles)
     for level in (own, own + 1):
-        largest = int(classes[level + 1]) - 1
-        parts = 2 * largest * (100 - percent) // (100 + percent) + 1
+        parts, allowed = parts_of[level]
+        part = ((shingles >> np.uint64(24)) % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, ((shingles >> np.uint64(24)) % np.uint64(parts)).astype(np.int64), spread)
-        out.append(mixed(sums + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(level << 40))))
+        np.add.at(sums, part, spread)
+        signed = mixed(sums + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(level << 40)))
+        full = np.bincount(part, minlength=parts) > 0
+        out.append(signed if parts - full.sum() > allowed else signed[full])
     return np.concatenate(out).view(np.int64)
 
 
-def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _sketches(docs: DataFrame, size: int, percent: int, signed: bool) -> DataFrame:
+    """Each document's set size and set hash, with the set's signatures if ``signed``."""
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"], size))
             classes = size_classes(percent, max(map(len, sets), default=1) * 2)
+            parts_of = part_counts(percent, classes)
             keys = [np.array([len(s), mixed(s).sum(), mixed(s + BASE).sum()], np.uint64).tobytes() for s in sets]
-            signed = [signatures(s, percent, classes) if len(s) else np.zeros(0, np.int64) for s in sets]
-            offsets = np.concatenate([[0], np.cumsum([len(s) for s in signed])]).astype(np.int32)
+            none = np.zeros(0, np.int64)
+            found = [signatures(s, classes, parts_of) if signed and len(s) else none for s in sets]
+            offsets = np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["id"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(keys, pa.binary()),
-                    pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *signed])),
+                    pa.ListArray.from_arrays(offsets, np.concatenate([none, *found])),
                 ],
                 ["id", "n_shingles", "set_key", "signatures"],
             )
@@ -209,9 +234,11 @@ def near_duplicates(
     of the document's group.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(_sketches(texts, shingle_words, percent), "ngram-sketches")
+    # Reading the texts twice is cheaper than keeping every copy's signatures.
+    sketches = stored(_sketches(texts, shingle_words, percent, signed=False).drop("signatures"), "ngram-sets")
     classes = stored(
-        sketches.where("n_shingles > 0")
+        _sketches(texts, shingle_words, percent, signed=True)
+        .where("n_shingles > 0")
         .groupBy("set_key")
         .agg(F.min("id").alias("first_id"), F.any_value("signatures").alias("signatures")),
         "ngram-classes",

@@ -207,6 +207,7 @@ def repeated_windows(
     it starts a second time. Returns ranges of starts: ``id``, ``first``,
     ``last``; ranges of a document may overlap.
     """
+    docs = docs.where("id IS NOT NULL")
     anchors = docs.mapInArrow(_anchor_rows(passage), "id long, nth int, hash long")
     heads = anchors.groupBy("hash").agg(F.min("id").alias("head"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
     heads = heads.where("last > head" if across_only else "n > 1").select(
