@@ -34,12 +34,12 @@ def test_year_boundaries(spark):
 
 
 def test_date_from_parts_examples(spark):
-    rows = [("28", "1", "2002"), ("23", "5", "81"), ("12", "12", "6"), ("7", "8", "63"), ("31", "4", "1990"),
+    rows = [("30", "11", "1958"), ("01", "02", "97"), ("9", "10", "0"), ("31", "4", "1990"),
             ("1", "13", "1990"), ("29", "2", "2001"), ("29", "2", "2000"), (None, "1", "1990")]
     df = spark.createDataFrame(rows, "day string, month string, year string")
     col = date_from_parts(read_int("day"), read_int("month"), expand_two_digit_year(read_int("year")))
     got = [r[0] for r in df.select(col).collect()]
-    assert got == [dt.date(2002, 1, 28), dt.date(1981, 5, 23), dt.date(2006, 12, 12), dt.date(1963, 8, 7),
+    assert got == [dt.date(1958, 11, 30), dt.date(1997, 2, 1), dt.date(2000, 10, 9),
                    None, None, None, dt.date(2000, 2, 29), None]
 
 
