@@ -45,7 +45,7 @@ def test_index_points_at_gzip_members(spark, scratch_dir):
     for row in normal:
         with open(row.path, "rb") as file:
             data = file.read()
-        with open(row.index) as index:
+        with open(row["index"]) as index:
             entries = [json.loads(line) for line in index]
         count += len(entries)
         new.append(b"".join(gzip.decompress(data[e["offset"] : e["offset"] + e["length"]]) for e in entries))
