@@ -21,7 +21,7 @@ WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 # Texts are hashed in slices of about this size: the arrays made of a slice
 # take some 50 bytes for each of its bytes.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:

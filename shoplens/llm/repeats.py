@@ -40,7 +40,7 @@ from shoplens.llm.tables import stored
 GROUP_DOCUMENTS = 1024
 
 # Bytes of text a task compares at once.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 PIECE = pa.schema(
     [("head", pa.int64()), ("parts", pa.int32()), ("part", pa.int32()), ("id", pa.int64()), ("first", pa.int64()), ("text", pa.binary())]
