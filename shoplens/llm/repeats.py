@@ -238,8 +238,12 @@ def repeated_windows(
     )
     rest = found.where("window_hash IS NOT NULL")
     window = ["window_hash", "anchor_hash"]
-    again = rest.groupBy(*window).agg(F.min("id").alias("smallest"), F.max("id").alias("largest"), F.count(F.lit(1)).alias("n"))
-    again = again.where("largest > smallest" if across_only else "n > 1").drop("largest", "n")
+    # A head is compared in several parts, so one place can be listed more than once: places count, not rows.
+    again = rest.groupBy(*window).agg(
+        F.min("id").alias("smallest"), F.max("id").alias("largest"), F.min("first").alias("low"), F.max("first").alias("high")
+    )
+    again = again.where("largest > smallest" if across_only else "largest > smallest OR high > low")
+    again = again.drop("largest", "low", "high")
     late = rest.join(again, window)
     if across_only:
         late = late.where("id > smallest")

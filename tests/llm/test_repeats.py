@@ -56,6 +56,23 @@ def test_repeated_bytes(make_docs, monkeypatch, window, documents):
     assert got == without_repeated_bytes(texts(1), window)
 
 
+def test_a_place_compared_in_several_parts_is_no_repeat(make_docs, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_DOCUMENTS", 2)
+    draw = random.Random(5)
+
+    def letters(count):
+        return "".join(draw.choice("abcdefgh") for _ in range(count))
+
+    # Shorter than a window, so no window occurs twice, but long enough to hold anchors.
+    shared = letters(390)
+    rows = [(i, letters(500) + shared + letters(500) + (shared + letters(500) if i == 0 else "")) for i in range(9)]
+    assert {r.n_removed for r in suffix_dedup.remove_repeated_bytes(make_docs(rows)).collect()} == {0}
+    rows.append((9, rows[0][1][700:1600]))
+    found = suffix_dedup.remove_repeated_bytes(make_docs(rows)).collect()
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found}
+    assert got == without_repeated_bytes(rows, 400)
+
+
 @pytest.mark.parametrize("window, gram, documents", [(4, 2, 1024), (13, 7, 1024), (6, 3, 3)])
 def test_earlier_passages(make_docs, monkeypatch, window, gram, documents):
     monkeypatch.setattr(repeats, "GROUP_DOCUMENTS", documents)
