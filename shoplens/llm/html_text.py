@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,7 +31,23 @@ FURNITURE = frozenset(
     "cookies disqus footer menu nav navbar navigation newsletter notice popup promo related respond search share sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# First words of class names that describe a layout, such as no-sidebar.
+LAYOUT = frozenset("no has with without".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+# Elements whose content is not shown as part of the page, an article inside included.
+HIDDEN_TAGS = frozenset("script style noscript template select textarea iframe object svg canvas dialog".split())
+# Elements that may lack an end tag, with the start tags that end them.
+ENDED_BY = {
+    "p": (BLOCK_TAGS | set("aside div footer form menu nav".split())) - set("body dd dt html li summary tbody tfoot thead tr".split()),
+    "li": frozenset(("li",)),
+    "dt": frozenset(("dt", "dd")),
+    "dd": frozenset(("dt", "dd")),
+    "td": frozenset(("td", "th", "tr", "tbody", "tfoot")),
+    "th": frozenset(("td", "th", "tr", "tbody", "tfoot")),
+    "tr": frozenset(("tr", "tbody", "tfoot")),
+}
+# Elements whose items belong to them, not to an item around them.
+LIST_TAGS = ("ul", "ol", "menu", "dl", "table")
 
 
 class _Blocks(HTMLParser):
@@ -42,7 +59,8 @@ class _Blocks(HTMLParser):
         self.held: list[str] = []
         self.article = 0
         self.dropped = ""  # the tag that began the furniture we are in
-        self.depth = 0  # open elements of that tag
+        self.inside: Counter[str] = Counter()  # open elements by tag, from that one on
+        self.last = ""  # the latest start tag
 
     def flush(self) -> None:
         text = " ".join("".join(self.held).split())
@@ -51,13 +69,27 @@ class _Blocks(HTMLParser):
             kind = "furniture" if self.dropped else "article" if self.article else "open"
             self.blocks.append((text, kind))
 
+    def end_furniture(self) -> None:
+        self.flush()
+        self.dropped = ""
+        self.inside.clear()
+
     def is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED_TAGS or (tag == "header" and not self.article):
+        around_page = tag == "form" and self.last == "body"
+        if (tag in DROPPED_TAGS and not around_page) or (tag == "header" and not self.article):
             return True
         if tag in ("html", "body", "main"):
             return False
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        return bool(names) and not FURNITURE.isdisjoint(re.split(r"[\s_-]+", names.lower()))
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split()
+        words = (re.split("[_-]+", name) for name in names)
+        return any(w[0] not in LAYOUT and not FURNITURE.isdisjoint(w) for w in words)
+
+    def ends_article_wrapper(self, tag: str) -> bool:
+        """Whether ``tag`` begins an article that the furniture around it must not swallow."""
+        if tag not in ARTICLE_TAGS or self.article or self.dropped in HIDDEN_TAGS:
+            return False
+        # Beside an article, those of an aside are teasers.
+        return self.dropped != "aside" or all(kind != "article" for _, kind in self.blocks)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
@@ -67,18 +99,20 @@ class _Blocks(HTMLParser):
                 self.held.append(" ")
             return
         furniture = self.is_furniture(tag, attrs)
-        if self.dropped and tag in ARTICLE_TAGS and not furniture and self.dropped in ("nav", "header", "footer", "head", "menu"):
-            # Furniture that was never closed does not swallow the article.
-            self.flush()
-            self.dropped = ""
+        self.last = tag
+        if self.dropped:
+            ended = tag in ENDED_BY.get(self.dropped, ()) and not any(self.inside[t] for t in LIST_TAGS)
+            if ended or (not furniture and self.ends_article_wrapper(tag)):
+                self.end_furniture()
         if self.dropped:
-            self.depth += tag == self.dropped
+            self.inside[tag] += 1
             if tag in BLOCK_TAGS:
                 self.flush()
             return
         if furniture:
             self.flush()
-            self.dropped, self.depth = tag, 1
+            self.dropped = tag
+            self.inside[tag] = 1
         elif tag in BLOCK_TAGS:
             self.flush()
             self.article += tag in ARTICLE_TAGS
@@ -86,12 +120,14 @@ class _Blocks(HTMLParser):
             self.held.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
+        if self.dropped in ENDED_BY and not self.inside[tag] and tag in (BLOCK_TAGS | DROPPED_TAGS):
+            self.end_furniture()  # an element around it ends
         if self.dropped:
-            if tag == self.dropped:
-                self.depth -= 1
-                if not self.depth:
-                    self.flush()
-                    self.dropped = ""
+            if self.inside[tag]:
+                self.inside[tag] -= 1
+            nested = any(self.inside[t] for t in LIST_TAGS) if tag in ENDED_BY else self.inside[tag]
+            if tag == self.dropped and not nested:
+                self.end_furniture()
             elif tag in BLOCK_TAGS:
                 self.flush()
         elif tag in BLOCK_TAGS:

@@ -1,6 +1,8 @@
 import itertools
 import random
 
+import pytest
+
 from shoplens.llm import html_text
 
 # Made-up pages for the test.
@@ -53,3 +55,26 @@ def test_texts(spark):
     ]
     assert found == [(i, t, len(t)) for i, t in zip([1, 2, 3, 4, 5, 6, 7, 8, 8], texts, strict=True)]
     assert html_text.extract_text(pages(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<div class='layout no-sidebar'><article><p>Story.</article></div>", "Story."),
+        ("<div class='layout no-sidebar'><p>Story.</div>", "Story."),
+        ("<div class='page-widget'><article><p>Story.</article></div><div class='ad'>Buy</div>", "Story."),
+        ("<body><p>Hi<form><div><main><p>Story.</main></div></form>", "Story."),
+        ("<body><form id='page'><div><p>Story.</div></form>", "Story."),
+        ("<body><form class='search'>Find</form><p>Story.", "Story."),
+        ("<p class='ad'>Buy<p>Story.<div>End.</div>", "Story.\n\nEnd."),
+        ("<div><p class='ad'>Buy <b>now</b></div>Story.", "Story."),
+        ("<ul><li class='share'>Send<ul><li>Mail<li>Post</li></ul>it<li>Story.</ul>End.", "Story.\n\nEnd."),
+        ("<ul><li class='share'>Send</ul><p>Story.", "Story."),
+        ("<article><p>Story.<p class='ad'>Buy</article><p>Other", "Story."),
+        ("<article><p>Story.<div class='comments'><article>Nice</article></div></article>", "Story."),
+        ("<article><p>Story.</article><aside><article>Teaser</article></aside>", "Story."),
+        ("<template><article>Draft</article></template><p>Story.", "Story."),
+    ],
+)
+def test_furniture_ends_where_an_article_or_its_element_does(html, text):
+    assert html_text.main_text(html_text.page_blocks(html), []) == text
