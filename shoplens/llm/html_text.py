@@ -197,23 +197,83 @@ def main_text(blocks: list[tuple[str, str]], neighbour: list[tuple[str, str]]) -
     )
 
 
+def is_copy(page: dict, other: dict) -> bool:
+    """Whether two pages have the same article, so that comparing them says nothing about the site's lines.
+
+    Judged by the text in lines that both have, furniture left out. Under one
+    path (``?print=1``, ``?utm_source=x``) half of the shorter page is enough;
+    under two paths it takes three quarters of the longer one, since pages
+    with short articles share much of their text anyway.
+    """
+    sizes = sorted(sum(map(len, p["lines"])) for p in (page, other))
+    shared = sum(map(len, page["lines"] & other["lines"]))
+    if page["url"] is not None and page["path"] == other["path"]:
+        return 2 * shared >= sizes[0]
+    return 4 * shared >= 3 * sizes[1]
+
+
+class _Neighbours:
+    """Pairs pages that come in URL order with the nearest page of their host that is no copy.
+
+    That is a page before it, or the next one after it where there is none.
+    """
+
+    def __init__(self) -> None:
+        self.host: str | None = None
+        self.recent: list[dict] = []  # the last page, and one before it that is no copy of it
+        self.held: list[dict] = []  # pages still without a neighbour
+
+    def add(self, page: dict) -> Iterator[tuple[dict, list[tuple[str, str]]]]:
+        """Take the next page; yields the pages that are settled by it, each with its neighbour's blocks."""
+        if page["host"] != self.host:
+            yield from self.finish()
+            self.host = page["host"]
+        if self.recent and page["blocks"] == self.recent[0]["blocks"]:
+            # Copies that wait take no memory of their own.
+            page["blocks"], page["lines"] = self.recent[0]["blocks"], self.recent[0]["lines"]
+        if not page["lines"]:
+            yield page, []  # without text there is nothing to compare
+            return
+        other = next((p for p in self.recent if not is_copy(page, p)), None)
+        if self.held and other is self.recent[0]:
+            waiting, self.held = self.held, []
+            for p in waiting:
+                if is_copy(p, page):
+                    self.held.append(p)
+                else:
+                    yield p, page["blocks"]
+        if any(kind == "article" for _, kind in page["blocks"]):
+            yield page, []  # a marked article stays whatever other pages have
+        elif other:
+            yield page, other["blocks"]
+        else:
+            self.held.append(page)
+        self.recent = [page, *([other] if other else self.recent[1:])]
+
+    def finish(self) -> Iterator[tuple[dict, list[tuple[str, str]]]]:
+        """Pages of the host that found no neighbour."""
+        yield from ((page, []) for page in self.held)
+        self.recent, self.held = [], []
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Main text of every page, found by comparing it with the page of the nearest URL.
+    """Main text of every page, found by comparing it with the page of the nearest URL that is no copy of it.
 
     Pages are sorted by host and URL path and dealt to tasks in ranges, so a
-    host of any size is spread out. Each page is compared with the page
-    before it, or the one after it where it is the first of its host in the
-    task. A task holds two pages at a time.
+    host of any size is spread out. Each page is compared with a page before
+    it, or one after it where it is the first of its host in the task. A task
+    holds two pages at a time, and copies until a different page comes.
 
     A NULL or empty html gives an empty text; pages with a NULL url are
-    compared among themselves. A host's only page is compared with nothing.
+    compared among themselves. A host's only page is compared with nothing,
+    and neither are the pages of a host that has only copies.
     Other columns are ignored. Returns ``page_id``, ``url``, ``text`` and
     ``n_chars``.
     """
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = held = None  # the last finished page, and one still waiting for its neighbour
+        neighbours = _Neighbours()
 
         def row(page: dict, neighbour: list[tuple[str, str]]) -> dict:
             text = main_text(page["blocks"], neighbour)
@@ -223,18 +283,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
             rows = []
             for page in batch.to_pylist():
                 page["blocks"] = page_blocks(page.pop("html") or "")
-                same_host = before is not None and before["host"] == page["host"]
-                if held is not None:
-                    rows.append(row(held, page["blocks"] if same_host else []))
-                    held = None
-                if same_host:
-                    rows.append(row(page, before["blocks"]))
-                else:
-                    held = page
-                before = page
+                page["lines"] = {text for text, kind in page["blocks"] if kind != "furniture"}
+                rows.extend(row(*settled) for settled in neighbours.add(page))
             yield pa.RecordBatch.from_pylist(rows, schema)
-        if held is not None:
-            yield pa.RecordBatch.from_pylist([row(held, [])], schema)
+        yield pa.RecordBatch.from_pylist([row(*settled) for settled in neighbours.finish()], schema)
 
     address = F.coalesce("url", F.lit(""))
     keyed = pages.select(
@@ -245,7 +297,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         "html",
     )
     order = ["host", "path", "page_id"]
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("path").mapInArrow(
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         extract, "page_id long, url string, text string, n_chars long"
     )
 

@@ -57,6 +57,28 @@ def test_texts(spark):
     assert html_text.extract_text(pages(spark, [])).count() == 0
 
 
+def test_copies_are_not_compared(spark):
+    # Made-up stories for the test.
+    one, two = ("".join(f"<p>{name} story, part {k}, is told here.</p>" for k in range(5)) for name in ("First", "Second"))
+    rows = [
+        (1, "http://a.example/1", MENU + one),
+        (2, "http://a.example/1?utm_source=x", MENU + one + "<p>Seen 7 times.</p>"),
+        (3, "http://a.example/1?print=1", one),
+        (4, "http://a.example/1#top", MENU + one),
+        (5, "http://a.example/2", MENU + two),
+        (6, "http://a.example/3", MENU + two),
+        (7, "http://b.example/", MENU + one),
+        (8, "http://b.example/?ref=a", MENU + one),
+        (9, "http://c.example/?id=1", MENU + one),
+        (10, "http://c.example/?id=2", MENU + two),
+    ]
+    found = {r.page_id: r.text for r in html_text.extract_text(pages(spark, rows).coalesce(1)).collect()}
+    menu, first, second = (html_text.main_text(html_text.page_blocks(h), []) for h in (MENU, one, two))
+    whole = menu + "\n\n" + first
+    texts = [first, first + "\n\nSeen 7 times.", first, first, second, second, whole, whole, first, second]
+    assert found == dict(enumerate(texts, 1))
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
