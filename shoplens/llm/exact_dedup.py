@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import DOCUMENTS, WHITE_SPACE
+from shoplens.llm.tables import DOCUMENTS, ROW_ID, WHITE_SPACE, with_row_ids
 from shoplens.sources.tables import read_table
 
 
@@ -47,8 +47,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One document of each group of equal texts, with all its columns."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = with_row_ids(docs)
+    kept = exact_duplicates(rows, ROW_ID).where("kept").select(ROW_ID)
+    return rows.join(kept, ROW_ID, "left_semi").drop(ROW_ID)
 
 
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shoplens.llm.tables import DOCUMENTS, stored, word_array
+from shoplens.llm.tables import DOCUMENTS, ROW_ID, stored, with_row_ids, word_array
 from shoplens.sources.tables import read_table
 
 # Relative weights, dealt to the sources in order of their names, NULL last.
@@ -226,10 +226,11 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, whole: one row for each time the mix reaches a document's first word."""
-    _, mix = mix_sources(docs)
-    copies = mix.where("from_word = 0").groupBy(F.col("doc_id").alias("mix_id")).agg(F.count(F.lit(1)).alias("mix_copies"))
+    rows = with_row_ids(docs)
+    _, mix = mix_sources(rows, ROW_ID)
+    copies = mix.where("from_word = 0").groupBy(F.col(ROW_ID).alias("mix_id")).agg(F.count(F.lit(1)).alias("mix_copies"))
     return (
-        docs.join(copies, F.col("doc_id") == F.col("mix_id"))
+        rows.join(copies, F.col(ROW_ID) == F.col("mix_id"))
         .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))))
-        .select(*[docs[c] for c in docs.columns])
+        .select(*[rows[c] for c in docs.columns])
     )

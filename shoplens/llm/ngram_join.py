@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.hashing import BASE, mixed, sequence_hashes, text_slices, word_hashes
-from shoplens.llm.tables import DOCUMENTS, stored
+from shoplens.llm.tables import DOCUMENTS, ROW_ID, stored, with_row_ids
 from shoplens.operators.graph import connected_components
 from shoplens.sources.tables import read_table
 
@@ -287,8 +287,9 @@ def near_duplicates(
 
 def dissimilar_documents(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, with all its columns."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = with_row_ids(docs)
+    kept = near_duplicates(rows, ROW_ID).where(F.col(ROW_ID) == F.col("component_id")).select(ROW_ID)
+    return rows.join(kept, ROW_ID, "left_semi").drop(ROW_ID)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
