@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, size: int = SEQUENCE_TOKENS
             for rows in text_slices(batch["text"]):
                 out = {name: [] for name in ("doc_id", "piece", "start", "length", "ids_crc32", "tokens")}
                 for doc_id, text in zip(batch["doc_id"][rows].to_pylist(), batch["text"][rows], strict=True):
-                    ids = encode(text.as_py()) + end
+                    ids = encode(text.as_py()).tobytes() + end
                     count = len(ids) // 4
                     edges = [0, *range((count - 1) % size + 1, count + 1, size)]
                     for piece, (start, past) in enumerate(zip(edges[:-1], edges[1:], strict=True)):

@@ -1,9 +1,7 @@
 """Token ids of texts by two public kinds of vocabulary, and the bytes of each token.
 
-Both encoders look up whole words. A text is cut only where no token can
-cross, so encoding each piece alone gives the same ids as encoding the text.
-Vocabulary files are read by the driver and travel with the tasks; a worker
-builds each encoder once and keeps it for its later tasks.
+Vocabulary files are read where the job is started and travel with the tasks.
+A worker builds each encoder once and keeps it for its later tasks.
 """
 
 from __future__ import annotations
@@ -18,10 +16,8 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-# Encoded words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
-# Longer stretches without a word start are left to the slower, stack-safe library.
-LONGEST_WORD = 10_000
+# The faster library runs out of stack on very long white space; the slower one does not.
+LONG_SPACE = re.compile(r"\s{10000}")
 
 # How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,61 +29,33 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-class Words(dict):
-    """Ids of words as 32-bit numbers; a new word is encoded when it is asked for."""
-
-    def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        ids = self[word] = np.asarray(self.encode(word), np.int32).tobytes()
-        return ids
-
-
 class ByteVocabulary:
     """Byte-level BPE from a ``tokenizers`` file. With ``special``, its special tokens inside texts are recognised."""
 
-    # A space before a visible character always starts a new token.
-    WORD = re.compile(r"(?s).[^ ]*(?: (?!\S)[^ ]*)*")
-
     def __init__(self, file: bytes, special: bool):
         stated = json.loads(file)
-        marks = {t["content"]: t["id"] for t in stated["added_tokens"]} if special else {}
+        self.marks = {t["content"]: t["id"] for t in stated["added_tokens"]} if special else {}
         # The vocabulary writes bytes that are no visible Latin-1 character as characters from 256 on.
         visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = sorted(set(range(256)) - set(visible))
         byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
         ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in stated["model"]["vocab"].items()}
-        self.token_bytes = [b""] * (max([*ranks.values(), *marks.values()]) + 1)
+        self.token_bytes = [b""] * (max([*ranks.values(), *self.marks.values()]) + 1)
         for token, i in ranks.items():
             self.token_bytes[i] = token
-        self.fast = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.fast = tiktoken.Encoding("fast", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.marks)
         self.safe = tokenizers.Tokenizer.from_str(file.decode())
-        self.safe.encode_special_tokens = True
-        self.marks = marks
-        self.mark = re.compile("(" + "|".join(map(re.escape, marks)) + ")") if marks else None
-        self.words = Words(self._word)
-
-    def _word(self, word: str):
-        if len(word) > LONGEST_WORD:
-            return self.safe.encode(word, add_special_tokens=False).ids
-        return self.fast.encode_to_numpy(word, disallowed_special=())
+        self.safe.encode_special_tokens = not special
 
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text as 32-bit numbers."""
-        if self.mark and self.mark.search(text):
-            parts = self.mark.split(text)
-            return b"".join(np.int32(self.marks[p]).tobytes() if i % 2 else self.encode(p) for i, p in enumerate(parts))
-        return b"".join(map(self.words.__getitem__, self.WORD.findall(text)))
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text."""
+        if LONG_SPACE.search(text):
+            return np.array(self.safe.encode(text, add_special_tokens=False).ids, np.int32)
+        return self.fast.encode_to_numpy(text, allowed_special=set(self.marks), disallowed_special=()).astype(np.int32)
 
 
 class PieceVocabulary:
-    """A SentencePiece model with byte fallback, which puts a space in front of each text."""
-
-    # Pieces hold spaces only at their start, and line feeds only as single bytes.
-    WORD = re.compile(r" +[^ \n]*|\n[^ \n]*")
+    """A SentencePiece model, which puts a space in front of each text."""
 
     def __init__(self, file: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=file)
@@ -99,21 +67,11 @@ class PieceVocabulary:
             elif self.model.is_control(i) or self.model.is_unknown(i):
                 self.token_bytes.append(b"")
             else:
-                if "▁" in piece.lstrip("▁") or "\n" in piece:
-                    raise ValueError(f"piece {i} crosses the start of a word or line")
                 self.token_bytes.append(piece.replace("▁", " ").encode())
-        self.space = self.model.piece_to_id("▁")
-        self.words = Words(self._word)
-
-    def _word(self, word: str) -> list[int]:
-        if word == " ":
-            return [self.space]
-        # The model adds a space: take the word's own away before, or the added one after.
-        return self.model.encode(word[1:]) if word[0] == " " else self.model.encode(word)[1:]
-
-    def encode(self, text: str) -> bytes:
-        """Piece ids, as 32-bit numbers, of a text whose first character is the added space."""
-        return b"".join(map(self.words.__getitem__, self.WORD.findall(text)))
+
+    def encode(self, text: str) -> np.ndarray:
+        """Piece ids of a text."""
+        return np.array(self.model.encode(text), np.int32)
 
 
 @lru_cache(maxsize=2)

@@ -32,11 +32,11 @@ def test_ids_are_those_of_the_vocabularies_own_encoders(vocabulary):
     for text in texts():
         text = text or ""
         own.encode_special_tokens = False
-        assert np.frombuffer(coder.encode(text), np.int32).tolist() == own.encode(text, add_special_tokens=False).ids
+        assert coder.encode(text).tolist() == own.encode(text, add_special_tokens=False).ids
         own.encode_special_tokens = True
-        assert np.frombuffer(plain.encode(text), np.int32).tolist() == own.encode(text, add_special_tokens=False).ids
-        if text:
-            assert np.frombuffer(pieces.encode(" " + text), np.int32).tolist() == pieces.model.encode(text)
+        assert plain.encode(text).tolist() == own.encode(text, add_special_tokens=False).ids
+        spelt = b"".join(map(pieces.token_bytes.__getitem__, pieces.encode(text).tolist())).decode()
+        assert spelt == ((" " + text) if text else "").replace("▁", " ")
 
 
 @pytest.mark.parametrize("island", [16_384, 30])
