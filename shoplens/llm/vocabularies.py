@@ -67,6 +67,9 @@ class PieceVocabulary:
             elif self.model.is_control(i) or self.model.is_unknown(i):
                 self.token_bytes.append(b"")
             else:
+                # A text can then be cut before each word.
+                if "▁" in piece.lstrip("▁"):
+                    raise ValueError(f"piece {i} crosses the start of a word")
                 self.token_bytes.append(piece.replace("▁", " ").encode())
 
     def encode(self, text: str) -> np.ndarray:
