@@ -6,6 +6,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -27,12 +28,17 @@ SURE_START = re.compile(r"(?<=\S) (?=\S)")
 # Fragments composed by one call.
 FAN_IN = 32
 
+# Ranges of long documents that a task receives at once.
+RANGES_AT_ONCE = 128
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 # Tokens whose links a task counts together.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 500_000
 # Bits for a token id; a link is the two ids side by side.
 ID_BITS = 20
 
 TOKENS = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
+FRAGMENTS = f"id long, part int, valid boolean, {TOKENS}"
 JOINTS = "array<struct<part:int,a:array<int>,b:array<int>>>"
 FRAGMENT = f"id long, part int, valid boolean, cut int, a array<int>, b array<int>, a_rest array<int>, b_rest array<int>, joints {JOINTS}"
 
@@ -56,12 +62,12 @@ def text_ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
         low = high
 
 
-def _fragments(byte_file: bytes, piece_file: bytes):
+def _fragments(byte_file: bytes, piece_file: bytes, whole: bool):
     """Align each stretch's tokens.
 
-    Bytes where tokens of both vocabularies end close a group. The last
-    group of a stretch is what follows the last such byte, so it is open. The first may
-    be the end of a group that begins in the range before.
+    Bytes where tokens of both vocabularies end close a group. What follows
+    the last such byte is one more group, still open, and the first group may
+    be the end of one that begins in the range before. A ``whole`` text has closed groups only.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,11 +103,11 @@ def _fragments(byte_file: bytes, piece_file: bytes):
             texts.append(text[inside])
             ends.append(end[inside])
         closed = np.intersect1d(*ends, assume_unique=True)
-        # Every text has one group more than bytes that close one.
-        firsts = np.searchsorted(closed, starts, "right") + np.arange(len(starts))
+        left_open = 0 if whole else 1
+        firsts = np.searchsorted(closed, starts, "right") + np.arange(len(starts)) * left_open
         columns = {}
         for name, ids, text, end in zip("ab", tokens, texts, ends, strict=True):
-            group = np.searchsorted(closed, end) + text
+            group = np.searchsorted(closed, end) + text * left_open
             counts = np.bincount(group, minlength=firsts[-1]).astype(np.int32)
             columns[name] = pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(starts))).astype(np.int32), ids)
             columns[f"{name}_sizes"] = pa.ListArray.from_arrays(firsts.astype(np.int32), counts)
@@ -177,39 +183,61 @@ def _joined_ranges(ranges: DataFrame) -> DataFrame:
             ]
         )
     (a, a_sizes), (b, b_sizes) = columns
-    parts_of = ranges.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("parts"))
-    return ranges.join(joints, ["id", "part"], "left").join(parts_of, "id").select("id", "part", "parts", a, b, a_sizes, b_sizes)
-
+    return ranges.join(joints, ["id", "part"], "left").select("id", "part", a, b, a_sizes, b_sizes)
 
-def aligned_tokens(docs: DataFrame, byte_file: bytes, piece_file: bytes) -> DataFrame:
-    """Tokens of both vocabularies for a space and each text, cut into groups where tokens of both end.
 
-    ``docs`` has a unique ``id`` and ``text``. Each row has the token ids
-    ``a`` and ``b`` and how many of them each group has (``a_sizes``,
-    ``b_sizes``). A document longer than ``RANGE_CHARS`` has ``parts`` rows,
-    in the order of ``part``. A text that is NULL or empty, or that one of
-    the vocabularies cannot spell, has no tokens.
-    """
-    texts = docs.select("id", F.coalesce("text", F.lit("")).alias("text"))
+def _texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Short and long texts, each with a space in front."""
+    texts = docs.select("id", F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("").alias("text"))
     long = F.length("text") > RANGE_CHARS
-    whole = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(" "), "text"))
-    short = texts.where(~long).select("id", F.lit(0).alias("part"), whole.alias("text"), F.lit(0).cast("long").alias("low"))
-    short = short.withColumn("high", F.octet_length("text").cast("long"))
+    ends = F.lit(0).cast("long").alias("low"), F.octet_length("text").cast("long").alias("high")
+    return texts.where(~long).select("id", F.lit(0).alias("part"), "text", *ends), texts.where(long)
+
+
+def _long_tokens(texts: DataFrame, byte_file: bytes, piece_file: bytes) -> DataFrame:
+    """Closed groups of long texts, whose ranges are dealt to all tasks."""
     size = RANGE_CHARS
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in zip(batch["id"], batch["text"], strict=True):
-                for part, (stretch, low, high) in enumerate(text_ranges(" " + text.as_py(), size)):
-                    yield pa.RecordBatch.from_pydict({"id": [i.as_py()], "part": pa.array([part], pa.int32()), "text": [stretch], "low": [low], "high": [high]})
+                for part, (stretch, low, high) in enumerate(text_ranges(text.as_py(), size)):
+                    row = {"id": i.as_py(), "part": part, "text": stretch, "low": low, "high": high}
+                    yield pa.RecordBatch.from_pylist([row], schema=RANGES)
+
+    ranges = texts.mapInArrow(split, "id long, part int, text string, low long, high long").repartition("id", "part")
+    align = _fragments(byte_file, piece_file, whole=False)
+    return stored(_joined_ranges(stored(ranges.mapInArrow(align, FRAGMENTS), "token-ranges")), "long-tokens")
+
 
-    align = _fragments(byte_file, piece_file)
-    schema = f"id long, part int, valid boolean, {TOKENS}"
-    ranges = texts.where(long).mapInArrow(split, "id long, part int, text string, low long, high long").repartition("id", "part")
-    joined = _joined_ranges(stored(ranges.mapInArrow(align, schema), "token-ranges"))
-    # A whole text ends with a closed group, so its open one is empty.
-    closed = [F.slice(c, 1, F.size(c) - 1).alias(c) for c in ("a_sizes", "b_sizes")]
-    return short.mapInArrow(align, schema).select("id", "part", F.lit(1).alias("parts"), "a", "b", *closed).union(joined)
+RANGES = pa.schema([("id", pa.int64()), ("part", pa.int32()), ("text", pa.string()), ("low", pa.int64()), ("high", pa.int64())])
+
+
+@contextmanager
+def few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    """Send tasks small batches while rows are large."""
+    before = spark.conf.get(ARROW_ROWS)
+    spark.conf.set(ARROW_ROWS, RANGES_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_ROWS, before)
+
+
+def aligned_tokens(docs: DataFrame, byte_file: bytes, piece_file: bytes) -> DataFrame:
+    """Tokens of both vocabularies for a space and each text, cut into groups where tokens of both end.
+
+    ``docs`` has a unique ``id`` and ``text``. Each row has the token ids
+    ``a`` and ``b`` and how many of them each group has (``a_sizes``,
+    ``b_sizes``). A document longer than ``RANGE_CHARS`` has several rows, in
+    the order of ``part``. A text that is NULL or empty, or that one of the
+    vocabularies cannot spell, has no tokens.
+    """
+    short, long = _texts(docs)
+    with few_rows_at_once(docs.sparkSession):
+        joined = _long_tokens(long, byte_file, piece_file)
+    whole = short.mapInArrow(_fragments(byte_file, piece_file, whole=True), FRAGMENTS)
+    return whole.drop("valid").unionByName(joined)
 
 
 def written_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
@@ -254,34 +282,32 @@ def row_links(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 LINKED_SCHEMA = (
-    "block long, id long, parts int, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+    "block long, id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
     "places binary, counts binary, held array<struct<link:long,docs:long>>, own array<long>"
 )
 
 
-def _count_links(block_tokens: int):
+def _count_links(block_tokens: int, whole: bool):
     """Each row's links as places in its block's list of links, which the block's first row holds.
 
-    ``docs`` counts documents of one row. Rows of documents with several parts list their links in ``own``.
+    ``docs`` counts the block's ``whole`` texts with the link. Ranges of long texts list their links in ``own`` instead.
     """
 
     def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
         row, link, count = row_links(rows)
         links, place = np.unique(link, return_inverse=True)
-        single = rows["parts"].to_numpy() == 1
-        docs = np.bincount(place[single[row]], minlength=len(links))
+        docs = np.bincount(place, minlength=len(links)) * whole
         edges = np.searchsorted(row, np.arange(len(rows) + 1))
         spans = list(zip(edges[:-1], edges[1:], strict=True))
         tokens = [np.split(v, np.cumsum(n)[:-1]) for v, n in (_values(rows[c]) for c in ("a", "b", "a_sizes", "b_sizes"))]
-        texts = [written_groups(*four) if one else "" for one, *four in zip(single, *tokens, strict=True)]
+        texts = [written_groups(*four) for four in zip(*tokens, strict=True)] if whole else [""] * len(rows)
         listed = [{"link": x, "docs": n} for x, n in zip(links.tolist(), docs.tolist(), strict=True)]
         place, count = place.astype(np.int32), count.astype(np.int64)
         return pa.RecordBatch.from_pydict(
             {
                 "block": [uuid.uuid4().int >> 65] * len(rows),
                 "id": rows["id"],
-                "parts": rows["parts"],
                 "n_a": [len(t) for t in tokens[0]],
                 "n_b": [len(t) for t in tokens[1]],
                 "n_groups": [len(t) for t in tokens[2]],
@@ -290,7 +316,7 @@ def _count_links(block_tokens: int):
                 "places": [place[i:j].tobytes() for i, j in spans],
                 "counts": [count[i:j].tobytes() for i, j in spans],
                 "held": [listed] + [[]] * (len(rows) - 1),
-                "own": [[] if one else link[i:j].tolist() for one, (i, j) in zip(single, spans, strict=True)],
+                "own": [[] if whole else link[i:j].tolist() for i, j in spans],
             },
             schema=LINKED,
         )
@@ -312,7 +338,6 @@ def _count_links(block_tokens: int):
 
 LINKED = pa.schema(
     [(n, pa.int64()) for n in ("block", "id")]
-    + [("parts", pa.int32())]
     + [(n, pa.int64()) for n in ("n_a", "n_b", "n_groups", "n_links")]
     + [("groups_sha256", pa.string()), ("places", pa.binary()), ("counts", pa.binary())]
     + [("held", pa.list_(pa.struct([("link", pa.int64()), ("docs", pa.int64())]))), ("own", pa.list_(pa.int64()))]
@@ -358,7 +383,7 @@ def _long_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def linked_tokens(docs: DataFrame, byte_file: bytes, piece_file: bytes) -> DataFrame:
     """How well the tokens of two vocabularies correspond in each document, judged by all documents.
 
-    1. Texts are encoded and their tokens grouped (``aligned_tokens``).
+    1. Texts are encoded and their tokens grouped, as ``aligned_tokens`` does.
     2. Each task counts its links, pairs of tokens that share a group, for
        some ``BLOCK_TOKENS`` tokens at once. Only these sums are shuffled.
     3. The number of documents with each link comes back to the blocks that hold it.
@@ -369,20 +394,24 @@ def linked_tokens(docs: DataFrame, byte_file: bytes, piece_file: bytes) -> DataF
     (links no other link of their first token beats), ``count_sum`` and ``groups_sha256``.
     """
     rows = with_row_ids(docs)
-    aligned = aligned_tokens(rows.select(F.col(ROW_ID).alias("id"), "text"), byte_file, piece_file)
-    linked = stored(aligned.mapInArrow(_count_links(BLOCK_TOKENS), LINKED_SCHEMA), "token-links")
+    short, long = _texts(rows.select(F.col(ROW_ID).alias("id"), "text"))
+    align, count = _fragments(byte_file, piece_file, whole=True), _count_links(BLOCK_TOKENS, whole=True)
+    linked = stored(short.mapInArrow(lambda texts: count(align(texts)), LINKED_SCHEMA), "token-links")
+    with few_rows_at_once(docs.sparkSession):
+        joined = _long_tokens(long, byte_file, piece_file)
+        linked = linked.union(stored(joined.mapInArrow(_count_links(BLOCK_TOKENS, whole=False), LINKED_SCHEMA), "long-links"))
+        ordered = joined.repartition("id").sortWithinPartitions("id", "part").drop("part")
+        digests = stored(ordered.mapInArrow(_long_digests, "id long, groups_sha256 string"), "long-digests")
     held = linked.select("block", F.inline("held"))
-    spread = linked.where("parts > 1").select("id", F.explode("own").alias("link")).distinct()
+    spread = linked.select("id", F.explode("own").alias("link")).distinct()
     totals = held.select("link", "docs").union(spread.select("link", F.lit(1).cast("long"))).groupBy("link").agg(F.sum("docs").alias("docs"))
     # A token has at most as many links as the other vocabulary has tokens.
     of_token = Window.partitionBy(F.shiftright("link", ID_BITS))
     totals = totals.withColumn("best", F.col("docs") == F.max("docs").over(of_token))
     answers = held.select(F.col("block").alias("of_block"), "link").join(totals, "link")
     schema = "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    scored = linked.drop("held", "own", "parts").groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(_score, schema)
+    scored = linked.drop("held", "own").groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(_score, schema)
 
-    long = aligned.where("parts > 1").repartition("id").sortWithinPartitions("id", "part")
-    digests = long.select("id", "a", "b", "a_sizes", "b_sizes").mapInArrow(_long_digests, "id long, groups_sha256 string")
     sums = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     whole = (
         scored.unionByName(digests, allowMissingColumns=True)

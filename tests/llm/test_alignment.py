@@ -68,6 +68,18 @@ def test_links_equal_brute_force(make_docs, monkeypatch, size, fan, block):
     assert sorted(map(tuple, got), key=str) == expected(rows)
 
 
+def test_long_texts_are_cut_into_the_same_groups(spark, monkeypatch):
+    docs = spark.createDataFrame(texts(), "id long, text string")
+    found = []
+    for size in (1 << 16, 90):
+        monkeypatch.setattr(alignment, "RANGE_CHARS", size)
+        whole = {}
+        for r in sorted(alignment.aligned_tokens(docs, vocabulary_file(BYTES), vocabulary_file(PIECES)).collect(), key=lambda r: r.part):
+            whole[r.id] = [x + y for x, y in zip(whole.get(r.id, [[]] * 4), (r.a, r.b, r.a_sizes, r.b_sizes), strict=True)]
+        found.append(whole)
+    assert found[0] == found[1]
+
+
 def test_repeated_and_missing_ids_and_empty_table(make_docs):
     rows = [(1, "one two"), (1, "one two"), (None, "three"), (None, None)]
     files = vocabulary_file(BYTES), vocabulary_file(PIECES)
