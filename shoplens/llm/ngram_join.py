@@ -207,6 +207,17 @@ def _links(percent: int):
     return link
 
 
+def merged_heads(listed: DataFrame) -> DataFrame:
+    """Give heads that are listed with the same document one common head.
+
+    Documents that share a head still do. Similar documents meet under many
+    heads, and each costs another copy of their shingle sets.
+    """
+    least = listed.groupBy("id").agg(F.min("head").alias("least"))
+    common = listed.join(least, "id").groupBy("head").agg(F.min("least").alias("common"))
+    return listed.join(common, "head").select(F.col("common").alias("head"), "id").distinct()
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -219,7 +230,8 @@ def near_duplicates(
     1. Documents with the same shingle set become one row.
     2. Signatures bring similar documents together (see ``signatures``; none
        is missed). All documents that share a signature are listed with the
-       smallest id among them, the head, so no pairs are written out.
+       smallest id among them, the head, so no pairs are written out. Heads
+       with a document in common are merged once.
     3. The shingle sets listed with a head are multiplied as sparse matrices
        in blocks of ``BLOCK_ROWS`` documents, which counts every overlap.
        Pairs outside the size bound are skipped, the others compared exactly.
@@ -247,6 +259,7 @@ def near_duplicates(
     signed = classes.select(F.col("first_id").alias("id"), F.explode("signatures").alias("signature")).repartition("signature")
     heads = signed.groupBy("signature").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("last > head")
     listed = stored(signed.join(heads.drop("last"), "signature").select("head", "id").distinct(), "ngram-candidates")
+    listed = stored(merged_heads(listed), "ngram-groups")
 
     blocks = F.ceil(F.col("members") / BLOCK_ROWS)
     dealt = (
