@@ -648,23 +648,18 @@ HAVING count(*) >= 2
 
 # --- sampling, splitting and layout -------------------------------------------------
 
-SAMPLE_COLUMNS = ("InvoiceNo", "StockCode", "Quantity", "UnitPrice", "Country")
-
-
 def invoice_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """About ``fraction`` of the invoices, every line of each chosen invoice.
 
     The choice hashes the invoice number, so it is the same on every rerun
     and layout, and needs no shuffle.
     """
-    lines = read_invoice_lines(spark, data_dir).select(*SAMPLE_COLUMNS)
-    return sample_by_key(lines, "InvoiceNo", fraction)
+    return sample_by_key(read_invoice_lines(spark, data_dir), "InvoiceNo", fraction)
 
 
 def invoice_split(spark: SparkSession, data_dir: str, weights: tuple[float, ...] = (0.8, 0.2)) -> DataFrame:
     """Every line with a ``part`` number; all lines of an invoice share a part."""
-    lines = read_invoice_lines(spark, data_dir).select(*SAMPLE_COLUMNS)
-    return split_by_key(lines, "InvoiceNo", list(weights)).withColumn("part", F.col("part").cast("int"))
+    return split_by_key(read_invoice_lines(spark, data_dir), "InvoiceNo", list(weights)).withColumn("part", F.col("part").cast("int"))
 
 
 def invoice_parquet_glob_scan(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
