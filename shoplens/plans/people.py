@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import date_from_parts, expand_two_digit_year, parse_month_day_year, read_int
+from shoplens.sources.storage import run_folder
 from shoplens.sources.tables import EVENT_DATES, PERSON_RECORDS, read_table
 
 DEFAULT_PIVOT = 21
@@ -138,3 +139,62 @@ SELECT ID, CASE WHEN regexp_matches(EventDate, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]+$')
                      CAST(split_part(EventDate, '/', 2) AS BIGINT))) END AS EventDate
 FROM event_dates
 """
+
+
+# --- master records ---------------------------------------------------------------------
+
+MASTERS, LINKS, UNMATCHED = "masters", "links", "unmatched"
+
+
+def merge_people(people: DataFrame, path: str, pivot: int = DEFAULT_PIVOT) -> DataFrame:
+    """Merge records of the same person and choose the best-written one of them as its master.
+
+    Records belong together if their birth dates are equal, and their names
+    are too without case and surrounding spaces. The best has a year of four
+    digits, then a name without surrounding spaces, then a name not all in
+    capitals; what is left is decided by the texts themselves. The choice is
+    an aggregate, so a person may have any number of records.
+
+    Writes three tables under ``path``: the masters, which are returned, the
+    links from each record's ``id`` to its ``master_id``, and the records
+    without a date or name, which cannot be matched.
+    """
+    spark = people.sparkSession
+    numbered = with_dob(people.select(F.monotonically_increasing_id().alias("id"), "name", "day", "month", "year"), pivot)
+    numbered.write.mode("overwrite").parquet(f"{path}/records")
+    records = spark.read.parquet(f"{path}/records").withColumn("person", F.lower(F.trim("name")))
+    matched = F.col("dob").isNotNull() & (F.coalesce("person", F.lit("")) != "")
+    records.where(~matched).drop("person").write.mode("overwrite").parquet(f"{path}/{UNMATCHED}")
+
+    quality = F.struct(
+        (~F.col("year").rlike(r"^[0-9]{4}\z")).alias("short_year"),
+        (F.col("name") != F.trim("name")).alias("padded"),
+        (F.col("name") == F.upper("name")).alias("capitals"),
+        "name",
+        "day",
+        "month",
+        "year",
+        "id",
+    )
+    best = records.where(matched).groupBy("person", "dob").agg(F.min(quality).alias("best"), F.count(F.lit(1)).alias("records"))
+    fields = [F.col(f"best.{c}").alias(c) for c in ("id", "name", "day", "month", "year")]
+    best.select("person", *fields, "dob", "records").write.mode("overwrite").parquet(f"{path}/{MASTERS}")
+    masters = spark.read.parquet(f"{path}/{MASTERS}")
+    links = records.where(matched).join(masters.select("person", "dob", F.col("id").alias("master_id")), ["person", "dob"])
+    links.select("id", "master_id").write.mode("overwrite").parquet(f"{path}/{LINKS}")
+    return masters.drop("person")
+
+
+def person_master_records(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One best-written record per person."""
+    return merge_people(read_people(spark, data_dir), path or run_folder(spark, "person_master_records"))
+
+
+# Which id a record has is open, so the statement leaves it out.
+PERSON_MASTER_RECORDS_SQL = f"""
+WITH r AS (SELECT *, {DOB_DUCKDB} AS dob, lower(trim(name)) AS person FROM person_records),
+m AS (SELECT *, count(*) OVER (PARTITION BY person, dob) AS records FROM r WHERE dob IS NOT NULL AND person <> '')
+SELECT name, day, month, year, dob, records FROM m
+QUALIFY row_number() OVER (PARTITION BY person, dob ORDER BY regexp_matches(year, '^[0-9]{{4}}$') DESC, name <> trim(name),
+                           name = upper(name), name, day, month, year) = 1
+"""

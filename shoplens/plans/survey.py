@@ -9,13 +9,17 @@ teams that keep the classifier as Python code.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.gender import GENDER_RULES, LEGACY_GENDER_RULES, gender_label, legacy_gender
 from shoplens.functions.udfs import column_udf, register_sql_function
 from shoplens.sources.files import read_csv_declared
-from shoplens.sources.storage import run_folder
+from shoplens.sources.storage import checkpointed, run_folder
 from shoplens.sources.tables import SURVEY_QUESTIONS, SURVEY_RESPONSES, SURVEY_SCHEMA, read_table
 
 DEFAULT_MAX_AGE = 40
@@ -177,3 +181,82 @@ def ingest_survey_csv(
         raise ValueError(f"survey export has {got} rows, expected {expected_rows}")
     sheets.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
+
+
+# --- treatment: regions and drivers -----------------------------------------------------
+
+# The census regions of the United States by state code.
+STATES_BY_REGION = {
+    "Northeast": "CT ME MA NH RI VT NJ NY PA",
+    "Midwest": "IL IN MI OH WI IA KS MN MO NE ND SD",
+    "South": "DE FL GA MD NC SC VA DC WV AL KY MS TN AR LA OK TX",
+    "West": "AZ CO ID MT NV NM UT WY AK CA HI OR WA",
+}
+
+
+def region_table(spark: SparkSession, states_by_region: dict[str, str] = STATES_BY_REGION) -> DataFrame:
+    """A small declared table of states and their regions."""
+    rows = [(state, region) for region, states in states_by_region.items() for state in states.split()]
+    return spark.createDataFrame(rows, "state string, region string")
+
+
+def treatment_by_region_of(survey: DataFrame, regions: DataFrame) -> DataFrame:
+    """Sheets and treated respondents of the United States per region; an unlisted state has region NULL."""
+    sheets = survey.where(F.col("Country") == "United States").groupBy("state").agg(
+        F.count(F.lit(1)).alias("respondents"), F.count_if(F.col("treatment") == "Yes").alias("treated")
+    )
+    return (
+        sheets.join(regions, "state", "left")
+        .groupBy("region")
+        .agg(F.sum("respondents").alias("respondents"), F.sum("treated").alias("treated"))
+        .withColumn("treated_share", F.col("treated") / F.col("respondents"))
+    )
+
+
+def survey_treatment_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of respondents in each region of the United States who sought treatment."""
+    return treatment_by_region_of(read_survey(spark, data_dir), region_table(spark))
+
+
+SURVEY_TREATMENT_BY_REGION_SQL = f"""
+WITH s AS (SELECT treatment, CASE {" ".join(f"WHEN state IN ({', '.join(repr(s) for s in states.split())}) THEN '{region}'" for region, states in STATES_BY_REGION.items())} END AS region
+           FROM survey_responses WHERE Country = 'United States')
+SELECT region, CAST(count(*) AS BIGINT) AS respondents, CAST(count(*) FILTER (treatment = 'Yes') AS BIGINT) AS treated,
+       count(*) FILTER (treatment = 'Yes') / count(*) AS treated_share
+FROM s GROUP BY region
+"""
+
+# What a weight costs, per squared weight, next to the mean log loss of a sheet.
+WEIGHT_COST = 0.005
+
+
+def treatment_drivers_of(survey: DataFrame, weight_cost: float = WEIGHT_COST) -> DataFrame:
+    """How the odds of having sought treatment change with each answer to the other questions.
+
+    A logistic regression over one yes/no feature per question and answer,
+    fitted to all different sheets until it stands still. Spark sums the
+    gradients over the sheets, so their number does not matter. The questions
+    have fixed lists of answers, and only these go through the driver.
+    Returns ``question``, ``answer``, ``sheets`` and ``odds_ratio``.
+    """
+    questions = [q for q in SURVEY_QUESTIONS if q != "treatment"]
+    sheets = checkpointed(survey.distinct().where(F.col("treatment").isin("Yes", "No")).select("treatment", *questions))
+    asked = F.inline(F.array(*(F.struct(F.lit(q).alias("question"), F.col(q).alias("answer")) for q in questions)))
+    answers = sheets.select(asked).where("answer IS NOT NULL").groupBy("question", "answer").agg(F.count(F.lit(1)).alias("sheets"))
+    features = answers.orderBy("question", "answer").collect()
+    schema = "question string, answer string, sheets bigint, odds_ratio double"
+    if not features:
+        return survey.sparkSession.createDataFrame([], schema)
+    given = F.array(*(F.coalesce(F.col(f.question) == f.answer, F.lit(False)).cast("double") for f in features))
+    rows = checkpointed(sheets.select((F.col("treatment") == "Yes").cast("double").alias("label"), given.alias("given")))
+    # The solver charges half of regParam for each squared weight.
+    model = LogisticRegression(regParam=2 * weight_cost, elasticNetParam=0.0, standardization=False, tol=1e-10, maxIter=1000).fit(
+        rows.select("label", array_to_vector("given").alias("features"))
+    )
+    found = [(f.question, f.answer, f.sheets, math.exp(w)) for f, w in zip(features, model.coefficients.toArray().tolist(), strict=True)]
+    return survey.sparkSession.createDataFrame(found, schema)
+
+
+def survey_treatment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which answers of the survey go along with having sought treatment."""
+    return treatment_drivers_of(read_survey(spark, data_dir))

@@ -34,6 +34,7 @@ from shoplens.functions.weblog import (
     strip_query,
     user_agent_field,
 )
+from shoplens.operators.asof import last_known
 from shoplens.operators.graph import pagerank
 from shoplens.operators.ranking import top_counts_with_total
 from shoplens.operators.rows import select_where
@@ -573,3 +574,42 @@ def page_transition_rank(
     edges = page_transitions(hits)
     ranked = pagerank(nodes, edges, damping=damping, tolerance=tolerance)
     return ranked.select(F.col("node").alias("path"), "rank")
+
+
+# --- which sites bring buyers -------------------------------------------------------------
+
+CHECKOUT_PATH = "/shop/checkout"
+LOOKBACK_DAYS = 30
+
+
+def site_credit_of(hits: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Checkouts per site that last referred the client, within ``lookback_days``; ``-`` without such a site.
+
+    At one time the least site counts. A busy client's hits are spread over
+    many tasks (see ``last_known``).
+    """
+    checkout = strip_query("path") == CHECKOUT_PATH
+    seen = hits.select("ip", "ts", referrer_site("referrer").alias("site"), checkout.cast("int").alias("checkout"))
+    moments = seen.where("site IS NOT NULL OR checkout = 1").groupBy("ip", "ts").agg(
+        F.min("site").alias("site"), F.sum("checkout").alias("checkouts")
+    )
+    paid = last_known(moments, "ip", "ts", "site", truncate_to_hour("ts")).where("checkouts > 0")
+    recent = F.timestamp_add("DAY", F.lit(lookback_days), F.col("known_at")) >= F.col("ts")
+    credited = F.when(recent, F.col("known")).otherwise("-")
+    clients = paid.groupBy(credited.alias("site"), "ip").agg(F.sum("checkouts").alias("checkouts"))
+    return clients.groupBy("site").agg(F.sum("checkouts").alias("checkouts"), F.count(F.lit(1)).alias("clients"))
+
+
+def checkout_site_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop checkouts and buyers that each site brought."""
+    return site_credit_of(good_hits(spark, data_dir))
+
+
+CHECKOUT_SITE_CREDIT_SQL = f"""
+WITH h AS ({GOOD_HITS_DUCKDB}),
+r AS (SELECT ip, ts AS at_ts, min({_SITE_DUCKDB.replace("(r,", "(referrer,")}) AS site FROM h WHERE referrer IS NOT NULL GROUP BY ALL),
+c AS (SELECT ip, ts FROM h WHERE split_part(path, '?', 1) = '/shop/checkout'),
+m AS (SELECT c.ip, CASE WHEN at_ts >= c.ts - INTERVAL 30 DAY THEN site ELSE '-' END AS site
+      FROM c ASOF LEFT JOIN r ON c.ip = r.ip AND c.ts >= r.at_ts)
+SELECT site, CAST(count(*) AS BIGINT) AS checkouts, CAST(count(DISTINCT ip) AS BIGINT) AS clients FROM m GROUP BY site
+"""

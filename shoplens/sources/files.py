@@ -36,9 +36,9 @@ EXACT_CSV_WRITE_OPTIONS = {
 }
 
 
-def _csv_reader(spark: SparkSession, null_value: str | None, multi_line: bool):
+def _csv_reader(spark: SparkSession, null_value: str | None, multi_line: bool, header: bool = True):
     reader = (
-        spark.read.option("header", "true")
+        spark.read.option("header", str(header).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("escape", '"')
@@ -68,8 +68,11 @@ def read_csv_declared(
     null_value: str | None = None,
     multi_line: bool = True,
     strict: bool = False,
+    header: bool = True,
 ) -> DataFrame:
-    """Read CSV with a header and a declared schema.
+    """Read CSV with a declared schema.
+
+    Without a ``header`` line the schema names the columns by their position.
 
     With ``strict`` a value that does not fit its type fails the job instead
     of becoming NULL.
@@ -80,7 +83,7 @@ def read_csv_declared(
     read whole, one task per file).
     """
     return _restore_empty_strings(
-        _csv_reader(spark, null_value, multi_line)
+        _csv_reader(spark, null_value, multi_line, header)
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("timestampNTZFormat", timestamp_format)
         .option("timestampFormat", timestamp_format)
@@ -123,8 +126,9 @@ def write_csv(
     path: str,
     single_file: bool = False,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
+    header: bool = True,
 ) -> None:
-    """Write a DataFrame as CSV with a header, keeping text exactly.
+    """Write a DataFrame as CSV, keeping text exactly.
 
     ``single_file`` writes one part file (one task): only for small exports.
     """
@@ -132,6 +136,7 @@ def write_csv(
     (
         out.write.mode("overwrite")
         .options(**EXACT_CSV_WRITE_OPTIONS)
+        .option("header", str(header).lower())
         .option("timestampNTZFormat", timestamp_format)
         .option("timestampFormat", timestamp_format)
         .csv(path)

@@ -44,11 +44,13 @@ def test_date_from_parts_examples(spark):
 
 
 def test_month_day_year_padding(spark):
-    rows = [("04/05/2020",), ("4/5/2020",), ("04/5/2020",), ("4/05/2020",), ("2/30/2019",), (" 4/5/2020",),
-            ("2020-04-05",), ("",), (None,), ("004/5/2020",)]
-    df = spark.createDataFrame(rows, "d string").repartition(2)
-    got = [r[0] for r in df.select(parse_month_day_year("d")).collect()]
-    assert sorted(got, key=str) == sorted([dt.date(2020, 4, 5)] * 4 + [None] * 6, key=str)
+    dates = {
+        "1/9/2017": dt.date(2017, 1, 9), "01/09/2017": dt.date(2017, 1, 9), "11/3/2021": dt.date(2021, 11, 3), "7/31/16": dt.date(16, 7, 31),
+        "2/29/2016": dt.date(2016, 2, 29), "2/29/2017": None, "6/31/2018": None, "13/1/2018": None, "0/4/2018": None, "012/4/2018": None,
+        "12/004/2018": None, "12/4/2018 ": None, "2018-12-04": None, "12/4": None, "": None,
+    }
+    df = spark.createDataFrame([(d,) for d in dates], "d string").repartition(2)
+    assert {r.d: r.date for r in df.select("d", parse_month_day_year("d").alias("date")).collect()} == dates
 
 
 def test_clean_people_sorted_and_unique(spark, mid_dir):
@@ -80,3 +82,26 @@ def test_strict_parsing_fails_on_bad_text(spark):
         bad.select(parse_date("d", strict=True)).collect()
     with pytest.raises(PySparkException):
         bad.select(read_int("d", strict=True)).collect()
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_master_records_match_duckdb(spark, request, which, scratch_dir):
+    data_dir = request.getfixturevalue(which)
+    masters = people.person_master_records(spark, data_dir, scratch_dir)
+    assert assert_matches_sql(masters.drop("id"), people.PERSON_MASTER_RECORDS_SQL, data_dir)
+    records, links, unmatched = (spark.read.parquet(f"{scratch_dir}/{n}") for n in ("records", "links", "unmatched"))
+    assert links.count() + unmatched.count() == records.count() == people.read_people(spark, data_dir).count()
+    assert links.select("id").distinct().count() == links.count()
+    sizes = links.groupBy(links["master_id"].alias("id")).agg(F.count("*").alias("n"))
+    assert sizes.join(masters, "id").where("n = records").count() == masters.count() == sizes.count()
+
+
+def test_the_best_written_record_leads(spark, scratch_dir):
+    rows = [
+        ("ADA", "1", "2", "1980"), (" Ada", "1", "2", "1980"), ("Ada", "1", "2", "80"), ("ada", "01", "2", "1980"), ("ada", "1", "02", "1980"),
+        ("Bo", "1", "2", "1980"), ("Bo", "1", "3", "1980"), (None, "1", "2", "1980"), (" ", "1", "2", "1980"), ("Cy", "31", "2", "1980"),
+    ]
+    df = spark.createDataFrame(rows, "name string, day string, month string, year string").repartition(3)
+    got = {(r.name, r.day, r.month, r.year, r.records) for r in people.merge_people(df, scratch_dir).collect()}
+    assert got == {("ada", "01", "2", "1980", 5), ("Bo", "1", "2", "1980", 1), ("Bo", "1", "3", "1980", 1)}
+    assert spark.read.parquet(f"{scratch_dir}/unmatched").count() == 3

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from oracle import assert_matches_sql, bag
 
@@ -75,3 +76,30 @@ def test_survey_csv_ingest_keeps_text_and_checks_the_count(spark, scratch_dir):
     assert bag(stored.collect()) == bag(df.collect())
     with pytest.raises(ValueError):
         survey.ingest_survey_csv(spark, csv_path, f"{scratch_dir}/other", expected_rows=4)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_treatment_by_region_matches_duckdb(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert assert_matches_sql(survey.survey_treatment_by_region(spark, data_dir), survey.SURVEY_TREATMENT_BY_REGION_SQL, data_dir)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_treatment_drivers_are_the_optimum(spark, request, which):
+    """At the optimum every weight's gradient is zero, the intercept's included."""
+    sheets = survey.read_survey(spark, request.getfixturevalue(which))
+    rows = [r.asDict() for r in sheets.distinct().where("treatment IN ('Yes', 'No')").collect()]
+    found = survey.treatment_drivers_of(sheets).collect()
+    given = np.array([[r[f.question] == f.answer for f in found] for r in rows], float)
+    treated = np.array([r["treatment"] == "Yes" for r in rows], float)
+    assert given.sum(axis=0).tolist() == [f.sheets for f in found] and given.any(axis=0).all()
+    weights = np.log([f.odds_ratio for f in found])
+    intercept = 0.0
+    for _ in range(100):  # Newton's method in one dimension
+        chance = 1 / (1 + np.exp(-(given @ weights + intercept)))
+        intercept += (treated - chance).sum() / (chance * (1 - chance)).sum()
+    gradient = given.T @ (chance - treated) / len(rows) + 2 * survey.WEIGHT_COST * weights
+    # The cost's curvature turns this into an error of at most 0.05% in each odds ratio.
+    assert np.linalg.norm(gradient) <= 2 * survey.WEIGHT_COST * 5e-4
+    asked = {(q, r[q]) for r in rows for q in survey.SURVEY_QUESTIONS if q != "treatment" and r[q] is not None}
+    assert {(f.question, f.answer) for f in found} == asked

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from oracle import assert_matches_sql, duckdb_rows
@@ -21,6 +23,7 @@ CASES = [
     (weblogs.top_request_paths, weblogs.TOP_REQUEST_PATHS_SQL),
     (weblogs.top_client_ips, weblogs.TOP_CLIENT_IPS_SQL),
     (weblogs.ip_sessions, weblogs.IP_SESSIONS_SQL),
+    (weblogs.checkout_site_credit, weblogs.CHECKOUT_SITE_CREDIT_SQL),
 ]
 
 
@@ -60,3 +63,19 @@ def test_page_rank_solves_the_linear_system(spark, mid_dir):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for p, i in idx.items():
         assert got[p] == pytest.approx(r[i], rel=1e-6, abs=1e-12)
+
+
+def test_a_checkout_belongs_to_the_last_site_within_the_lookback(spark):
+    # Hits made up for the test.
+    def hit(ip, day, hour, path, referrer=None):
+        return ip, dt.datetime(2011, 3, 1, hour) + dt.timedelta(days=day), path, referrer
+
+    rows = [
+        hit("a", 0, 9, "/", "https://one.example/x"), hit("a", 30, 9, "/shop/checkout?id=1"), hit("a", 30, 10, "/shop/checkout"),
+        hit("b", 2, 1, "/shop/checkout", "https://two.example/"), hit("b", 2, 1, "/shop/checkout", "https://three.example/"),
+        hit("c", 2, 1, "/shop/checkout/help", "https://two.example/"), hit("d", 1, 1, "/shop/checkout"),
+        hit("d", 1, 2, "/", "https://two.example/"),
+    ]
+    hits = spark.createDataFrame(rows, "ip string, ts timestamp_ntz, path string, referrer string")
+    got = {r.site: (r.checkouts, r.clients) for r in weblogs.site_credit_of(hits).collect()}
+    assert got == {"https://one.example": (1, 1), "https://three.example": (2, 1), "-": (2, 2)}
