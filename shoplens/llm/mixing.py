@@ -78,7 +78,9 @@ def _slots(spark: SparkSession, plan: list[tuple[int, int, int]], block_words: i
     places = sources.where("past > first").select(
         "*", F.explode(F.sequence(F.floor(F.col("first") / SLOTS_PER_PIECE), F.floor((F.col("past") - 1) / SLOTS_PER_PIECE))).alias("part")
     )
-    places = places.repartition("part", "source_no").select(
+    # These few rows become many places, so Spark must not deal them all to one task for their size.
+    parts = end // SLOTS_PER_PIECE + len(ranges) + 1
+    places = places.repartition(min(parts, PIECES), "part", "source_no").select(
         "*",
         F.explode(
             F.sequence(

@@ -58,3 +58,11 @@ def test_mixed_documents_are_whole(make_docs):
         copies[r.doc_id] += 1
     assert max(copies.values()) <= 2 and 900 not in copies
     assert mixing.mixed_documents(make_docs([])).count() == 0
+
+
+def test_several_tasks_make_the_schedule(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS_PER_PIECE", 1024)
+    places = mixing._slots(spark, [(0, 50_000, 50_000), (1, 90_000, 80_000), (2, 10, 20)], 16)
+    assert places.count() == 50_000 // 16 + 80_000 // 16 + 2
+    # Spark keeps a partition number that is asked for, however few the rows are.
+    assert "11), REPARTITION_BY_NUM" in places._jdf.queryExecution().executedPlan().toString()
