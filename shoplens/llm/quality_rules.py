@@ -89,7 +89,7 @@ def apply_rules(
     Documents with fewer than ``MIN_WORDS`` words, or with more than
     ``MAX_REPEAT_PERCENT`` percent of their words in repeated three-word
     windows, fail at once. The others go through ``rules`` until one rejects
-    them. A sample of at most ``sample_rows`` rows is timed to order the
+    them. A sample of about ``sample_rows`` rows is timed to order the
     rules by rejections per cost; the order changes the speed, never the
     verdict.
 
@@ -98,7 +98,9 @@ def apply_rules(
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` and ``kept``.
     """
     rows = measured(docs, id_col, text_col)
-    order = rule_order(measured(docs.limit(sample_rows), id_col, text_col), rules)
+    # Only the sample's ids are looked up first, so that no other text is measured or moved for it.
+    some = [r[0] for r in docs.select(id_col).where(F.col(id_col).isNotNull()).limit(sample_rows).collect()]
+    order = rule_order(measured(docs.where(F.col(id_col).isin(some)), id_col, text_col), rules)
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )

@@ -40,3 +40,10 @@ def test_order_of_rules_does_not_change_the_verdict(make_docs):
     ]
     assert kept[0] == kept[1]
     assert quality_rules.apply_rules(make_docs([])).count() == 0
+
+
+def test_only_the_sample_is_measured_to_order_the_rules(make_docs, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality_rules, "rule_order", lambda rows, rules: sizes.append(rows.count()) or list(rules))
+    found = quality_rules.apply_rules(make_docs(ROWS).repartition(5), sample_rows=3)
+    assert sizes == [3] and found.count() == len(ROWS)
