@@ -5,10 +5,11 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.hashing import BASE, mixed, sequence_hashes, text_slices, word_hashes
@@ -19,6 +20,10 @@ from shoplens.sources.tables import read_table
 # Most documents on either side of one matrix product, and columns multiplied at once.
 BLOCK_ROWS = 1024
 BLOCK_COLUMNS = 4096
+# A document meets similar ones under several heads, each of which needs a
+# copy of its shingles. The heads are dealt out in this many turns, so the
+# disks hold only a part of the copies at a time.
+TURNS = 4
 
 SKETCH_SCHEMA = "id long, n_shingles long, set_key binary, signatures array<long>"
 
@@ -207,15 +212,8 @@ def _links(percent: int):
     return link
 
 
-def merged_heads(listed: DataFrame) -> DataFrame:
-    """Give heads that are listed with the same document one common head.
-
-    Documents that share a head still do. Similar documents meet under many
-    heads, and each costs another copy of their shingle sets.
-    """
-    least = listed.groupBy("id").agg(F.min("head").alias("least"))
-    common = listed.join(least, "id").groupBy("head").agg(F.min("least").alias("common"))
-    return listed.join(common, "head").select(F.col("common").alias("head"), "id").distinct()
+def _in_turn(turn: Column):
+    return lambda place: F.pmod(F.xxhash64(place["head"]), F.lit(TURNS)) == turn
 
 
 def near_duplicates(
@@ -230,8 +228,7 @@ def near_duplicates(
     1. Documents with the same shingle set become one row.
     2. Signatures bring similar documents together (see ``signatures``; none
        is missed). All documents that share a signature are listed with the
-       smallest id among them, the head, so no pairs are written out. Heads
-       with a document in common are merged once.
+       smallest id among them, the head, so no pairs are written out.
     3. The shingle sets listed with a head are multiplied as sparse matrices
        in blocks of ``BLOCK_ROWS`` documents, which counts every overlap.
        Pairs outside the size bound are skipped, the others compared exactly.
@@ -259,7 +256,6 @@ def near_duplicates(
     signed = classes.select(F.col("first_id").alias("id"), F.explode("signatures").alias("signature")).repartition("signature")
     heads = signed.groupBy("signature").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("last > head")
     listed = stored(signed.join(heads.drop("last"), "signature").select("head", "id").distinct(), "ngram-candidates")
-    listed = stored(merged_heads(listed), "ngram-groups")
 
     blocks = F.ceil(F.col("members") / BLOCK_ROWS)
     dealt = (
@@ -277,18 +273,20 @@ def near_duplicates(
 
     # The lists grow with the documents, so they are never broadcast to them.
     place = "array<struct<head:long,block:long,blocks:long>>"
-    members = (
-        texts.join(dealt.hint("merge"), "id")
-        .select("id", "places", "text")
-        .mapInArrow(with_sets, f"id long, places {place}, shingles binary")
-        .select("id", F.explode("places").alias("place"), "shingles")
-        .select("id", "place.*", "shingles", F.explode(F.sequence(F.lit(0).cast("long"), F.col("place.blocks") - 1)).alias("other"))
-        .select("head", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "shingles")
-    )
+    sets = texts.join(dealt.hint("merge"), "id").select("id", "places", "text").mapInArrow(with_sets, f"id long, places {place}, shingles binary")
+    sets = stored(sets, "ngram-members")
     key = ["head", "one", "two"]
-    edges = stored(
-        members.repartition(*key).sortWithinPartitions(*key).mapInArrow(_links(percent), "src long, dst long"), "ngram-links"
-    )
+    links = []
+    for turn in map(F.lit, range(TURNS)):
+        places = F.filter("places", _in_turn(turn))
+        members = (
+            sets.select("id", F.explode(places).alias("place"), "shingles")
+            .select("id", "place.*", "shingles", F.explode(F.sequence(F.lit(0).cast("long"), F.col("place.blocks") - 1)).alias("other"))
+            .select("head", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "shingles")
+        )
+        found = members.repartition(*key).sortWithinPartitions(*key).mapInArrow(_links(percent), "src long, dst long")
+        links.append(stored(found, "ngram-links"))
+    edges = reduce(DataFrame.union, links)
     groups = connected_components(edges)
     named = classes.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("label", "first_id").alias("component_id")
