@@ -11,9 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import PAGES
+from shoplens.llm.tables import PAGES, stored
 from shoplens.sources.tables import read_table
 
+# Pages of one host that are compared in one group. Larger hosts get several groups.
+GROUP_PAGES = 4096
+
 # Elements whose text is never part of an article.
 DROPPED_TAGS = frozenset(
     "head script style noscript template nav aside form button select textarea iframe object svg canvas dialog footer menu".split()
@@ -213,21 +216,21 @@ def is_copy(page: dict, other: dict) -> bool:
 
 
 class _Neighbours:
-    """Pairs pages that come in URL order with the nearest page of their host that is no copy.
+    """Pairs pages that come in URL order with the nearest page of their group that is no copy.
 
     That is a page before it, or the next one after it where there is none.
     """
 
     def __init__(self) -> None:
-        self.host: str | None = None
+        self.group: tuple[str, int] | None = None  # host and number
         self.recent: list[dict] = []  # the last page, and one before it that is no copy of it
         self.held: list[dict] = []  # pages still without a neighbour
 
     def add(self, page: dict) -> Iterator[tuple[dict, list[tuple[str, str]]]]:
         """Take the next page; yields the pages that are settled by it, each with its neighbour's blocks."""
-        if page["host"] != self.host:
+        if (page["host"], page["nth"]) != self.group:
             yield from self.finish()
-            self.host = page["host"]
+            self.group = page["host"], page["nth"]
         if self.recent and page["blocks"] == self.recent[0]["blocks"]:
             # Copies that wait take no memory of their own.
             page["blocks"], page["lines"] = self.recent[0]["blocks"], self.recent[0]["lines"]
@@ -251,18 +254,22 @@ class _Neighbours:
         self.recent = [page, *([other] if other else self.recent[1:])]
 
     def finish(self) -> Iterator[tuple[dict, list[tuple[str, str]]]]:
-        """Pages of the host that found no neighbour."""
+        """Pages of the group that found no neighbour."""
         yield from ((page, []) for page in self.held)
         self.recent, self.held = [], []
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
     """Main text of every page, found by comparing it with the page of the nearest URL that is no copy of it.
 
-    Pages are sorted by host and URL path and dealt to tasks in ranges, so a
-    host of any size is spread out. Each page is compared with a page before
-    it, or one after it where it is the first of its host in the task. A task
-    holds two pages at a time, and copies until a different page comes.
+    A host's pages are compared in order of their URL path. Those of a host
+    with more than ``group_pages`` pages are first dealt to groups of about
+    that size by a hash of address and id, so that a host of any size is
+    spread out, and so are many copies under one path. Groups depend on the
+    pages alone: the texts are the same however the table is partitioned.
+    Each page is compared with one before it, or one after it where it comes
+    first in its group. A task holds two pages at a time, and copies until a
+    different page comes.
 
     A NULL or empty html gives an empty text; pages with a NULL url are
     compared among themselves. A host's only page is compared with nothing,
@@ -296,8 +303,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
         F.regexp_extract(address, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)?([^?#]*)", 1).alias("path"),
         "html",
     )
-    order = ["host", "path", "page_id"]
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+    # Few hosts are that large, and Spark weighs the saved table before it sends it to every task.
+    sizes = keyed.groupBy("host").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > group_pages)
+    large = stored(sizes.select("host", F.ceil(F.col("n") / group_pages).alias("groups")), "large-hosts")
+    nth = F.pmod(F.xxhash64("url", "page_id"), F.coalesce("groups", F.lit(1)))
+    dealt = keyed.join(large, "host", "left").withColumn("nth", nth).drop("groups")
+    group = ["host", "nth"]
+    return dealt.repartition(*group).sortWithinPartitions(*group, "path", "page_id", "url", "html").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long"
     )
 

@@ -79,6 +79,23 @@ def test_copies_are_not_compared(spark):
     assert found == dict(enumerate(texts, 1))
 
 
+def test_texts_do_not_depend_on_partitions(spark):
+    # Made-up pages for the test: two menus, and stories that only one page tells.
+    rows = [
+        (i, f"http://{'ab'[i % 3 == 0]}.example/{i % 7}/{i}", MENU + f"<p>Story {i} is told by page {i} alone.</p><p>Its end is {i * i}.</p>")
+        for i in range(60)
+    ]
+    expected = {i: f"Story {i} is told by page {i} alone.\n\nIts end is {i * i}." for i in range(60)}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, group_pages in itertools.product((2, 30), (8, 4096)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found = html_text.extract_text(pages(spark, rows).repartition(partitions), group_pages)
+            assert {r.page_id: r.text for r in found.collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
