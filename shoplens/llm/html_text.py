@@ -15,7 +15,7 @@ from shoplens.llm.tables import PAGES, stored
 from shoplens.sources.tables import read_table
 
 # Pages of one host that are compared in one group. Larger hosts get several groups.
-GROUP_PAGES = 4096
+GROUP_PAGES = 512
 
 # Elements whose text is never part of an article.
 DROPPED_TAGS = frozenset(

@@ -88,7 +88,7 @@ def test_texts_do_not_depend_on_partitions(spark):
     expected = {i: f"Story {i} is told by page {i} alone.\n\nIts end is {i * i}." for i in range(60)}
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
-        for partitions, group_pages in itertools.product((2, 30), (8, 4096)):
+        for partitions, group_pages in itertools.product((2, 30), (8, 512)):
             spark.conf.set("spark.sql.shuffle.partitions", partitions)
             found = html_text.extract_text(pages(spark, rows).repartition(partitions), group_pages)
             assert {r.page_id: r.text for r in found.collect()} == expected
