@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import parse_timestamp
 from shoplens.sources.files import read_parquet_if_exists
 from shoplens.sources.storage import checkpointed, run_folder
-from shoplens.sources.tables import INVOICE_LINES, read_table
+from shoplens.sources.tables import INVOICE_LINES, INVOICE_LINES_SCHEMA, read_table
 
 RAW_COLUMNS = (
     "InvoiceNo",
@@ -75,10 +75,10 @@ def _checked(lines: DataFrame) -> DataFrame:
         .when(F.col("_price").isNull(), REJECT_REASONS[4])
         .when(F.col("Quantity") == 0, REJECT_REASONS[5])
     )
-    return (
-        lines.select(*RAW_COLUMNS, row_key().alias("row_key"), ts.alias("_ts"), price.alias("_price"))
-        .withColumn("reason", reason)
-    )
+    distinct = lines.select(*RAW_COLUMNS).distinct()
+    return distinct.select(
+        "*", row_key().alias("row_key"), ts.alias("_ts"), price.alias("_price")
+    ).withColumn("reason", reason)
 
 
 def curate_invoice_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +87,10 @@ def curate_invoice_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Good rows have the curated columns plus ``row_key``; rejects keep the
     raw columns, ``row_key`` and ``reason``.
     """
-    checked = _checked(lines.select(*RAW_COLUMNS).distinct())
+    return _routed(_checked(lines))
+
+
+def _routed(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = checked.where(F.col("reason").isNull()).select(
         "InvoiceNo",
         F.upper(F.trim("StockCode")).alias("StockCode"),
@@ -131,20 +134,24 @@ def invoice_lines_curate(
     """Curate the raw invoice lines into a partitioned table and a reject table; return the good rows.
 
     Without paths, both tables go to a new folder under the session's
-    shared folder.
+    shared folder. The checked lines are saved first, so that the raw lines
+    are read and de-duplicated once for both tables.
     """
     base = run_folder(spark, "invoice_lines_curate")
     curated_path = curated_path or f"{base}/curated"
     rejects_path = rejects_path or f"{base}/rejects"
-    good, rejects = curate_invoice_lines(read_table(spark, data_dir, INVOICE_LINES))
+    good, rejects = _routed(checkpointed(_checked(read_table(spark, data_dir, INVOICE_LINES))))
     write_curated(good, curated_path)
     rejects.write.mode("overwrite").parquet(rejects_path)
     return spark.read.schema(good.schema).parquet(curated_path).select(*CURATED_COLUMNS)
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    """The curated lines table, in its documented column order."""
-    return spark.read.parquet(path).select(*CURATED_COLUMNS)
+    """The curated lines table, in its documented column order; empty until a good line is stored."""
+    stored = read_parquet_if_exists(spark, path)
+    if stored is None:
+        stored, _ = curate_invoice_lines(spark.createDataFrame([], INVOICE_LINES_SCHEMA))
+    return stored.select(*CURATED_COLUMNS)
 
 
 INVOICE_LINES_CURATE_SQL = """
@@ -173,7 +180,7 @@ def ingest_invoice_batch(
     as a restarted stream may, therefore changes nothing.
     """
     spark = batch.sparkSession
-    good, rejects = curate_invoice_lines(checkpointed(batch.select(*RAW_COLUMNS)))
+    good, rejects = _routed(checkpointed(_checked(batch)))
     months = [(r["year"], r["month"]) for r in good.select("year", "month").distinct().collect()]
     if months:
         new_good = good

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.money import cents_to_money, line_cents
-from shoplens.plans.curation import CURATED_COLUMNS, ingest_invoice_batch
+from shoplens.plans.curation import ingest_invoice_batch, read_curated
 from shoplens.sources.tables import INVOICE_LINES_SCHEMA
-from shoplens.streaming.tables import newest_rows, save_batch, start_query
+from shoplens.streaming.tables import newest_rows, refuse_foreign_table, save_batch, start_query
 
 TOTALS_KEYS = ("Country", "InvoiceNo")
 TOTALS_SCHEMA = "Country string, InvoiceNo string, TotalQuantity bigint, InvoiceValue decimal(38,2), batch bigint"
@@ -36,8 +36,10 @@ def start_invoice_totals_stream(
 
     Exact cent sums per (Country, InvoiceNo) live in Spark's state store;
     each micro-batch emits the invoices it changed with their full totals,
-    which are stored beside earlier ones (see ``save_batch``).
+    which are stored beside earlier ones (see ``save_batch``). A table goes
+    with one checkpoint; a new checkpoint needs a new table.
     """
+    refuse_foreign_table(spark, table_path, checkpoint_path)
     reader = spark.readStream.schema(INVOICE_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -97,4 +99,4 @@ INGESTED_COLUMNS = ("InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "UnitPr
 
 def read_ingested(spark: SparkSession, curated_path: str) -> DataFrame:
     """The curated table written by ``start_invoice_file_ingest``, main columns only."""
-    return spark.read.parquet(curated_path).select(*CURATED_COLUMNS).select(*INGESTED_COLUMNS)
+    return read_curated(spark, curated_path).select(*INGESTED_COLUMNS)

@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shoplens.sources.files import read_parquet_if_exists
+
 BATCH = "batch"
 
 
@@ -25,6 +28,24 @@ def save_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
 
+def refuse_foreign_table(spark: SparkSession, path: str, checkpoint_path: str) -> None:
+    """Raise if a stream without saved progress is about to write to a table that has batches.
+
+    Such a stream numbers its batches from 0 again. They would overwrite
+    stored ones, and look older than the rest.
+    """
+    try:
+        spark.read.text(f"{checkpoint_path.rstrip('/')}/metadata")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        if read_parquet_if_exists(spark, path) is not None:
+            raise ValueError(
+                f"{path} holds batches of a stream whose progress is not at {checkpoint_path}: "
+                "go on with that stream's checkpoint, or begin a new table"
+            ) from None
+
+
 def newest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str) -> DataFrame:
     """The table of ``save_batch``: for each key, the row of the latest batch that has it.
 

@@ -18,6 +18,8 @@ from shoplens.functions.weblog import log_field
 from shoplens.plans.weblogs import HIT_COLUMNS, curate_hits, site_counts_of
 from shoplens.streaming.tables import replace_table, start_query
 
+WINDOW_COUNTS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, hits bigint"
+
 
 def _lines(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.format("text").option("lineSep", "\n")
@@ -81,8 +83,9 @@ def start_curate_stream(
 
 
 def read_hits(spark: SparkSession, hits_path: str) -> DataFrame:
-    """The curated hits written by ``start_curate_stream``."""
-    return spark.read.parquet(hits_path).select(*HIT_COLUMNS)
+    """The curated hits written by ``start_curate_stream``; empty until a line is a hit."""
+    hits, _ = curate_hits(spark.createDataFrame([], "value string"))
+    return spark.read.schema(hits.schema).parquet(hits_path).select(*HIT_COLUMNS)
 
 
 def start_window_counts_stream(
@@ -123,5 +126,5 @@ def start_window_counts_stream(
 
 
 def read_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """The closed hour windows written by ``start_window_counts_stream``."""
-    return spark.read.parquet(out_path).select("window_start", "window_end", "hits")
+    """The closed hour windows written by ``start_window_counts_stream``; empty until one is closed."""
+    return spark.read.schema(WINDOW_COUNTS_SCHEMA).parquet(out_path)

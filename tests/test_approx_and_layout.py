@@ -94,7 +94,9 @@ def test_quantile_estimates_within_bounds(spark, mid_dir):
     by_country = {}
     for r in totals:
         by_country.setdefault(r.Country, []).append(r.InvoiceValue)
-    for r in sales.approx_invoice_value_quantiles(spark, mid_dir).collect():
+    values = sales.approx_invoice_value_quantiles(spark, mid_dir).collect()
+    assert {r.Country for r in values} == set(by_country)
+    for r in values:
         assert _rank_ok(by_country[r.Country], r.p50, 0.5)
         assert _rank_ok(by_country[r.Country], r.p90, 0.9)
     hits = weblogs.good_hits(spark, mid_dir).where("bytes IS NOT NULL").collect()
@@ -140,8 +142,18 @@ def test_rfm_measures_and_segments(spark, mid_dir):
     got = sales.customer_rfm_segments(spark, mid_dir)
     assert_matches_sql(got.select("CustomerID", "recency_days", "frequency", "monetary"), sales.RFM_MEASURES_SQL, mid_dir)
     rows = got.collect()
-    assert {r.segment for r in rows} <= set(sales.RFM_SEGMENTS)
-    assert all(1 <= r.r_score <= 5 and 1 <= r.f_score <= 5 and 1 <= r.m_score <= 5 for r in rows)
-    # A customer who bought more often never gets a lower frequency score.
-    pairs = sorted((r.frequency, r.f_score) for r in rows)
-    assert all(a[1] <= b[1] for a, b in zip(pairs, pairs[1:]))
+
+    def score(measure, value):
+        """1 plus the quintile cuts below the value."""
+        known = sorted(v for v in (getattr(r, measure) for r in rows) if v is not None)
+        cuts = [known[-(-k * len(known) // 5) - 1] for k in range(1, 5)]
+        return 1 + sum(cut < value for cut in cuts)
+
+    # By recency score (rows, 1 to 5) and frequency score (columns, 1 to 5).
+    names = {"H": "hibernating", "R": "at_risk", "L": "loyal", "A": "needs_attention", "N": "new", "C": "champions"}
+    grid = ["HHRLL", "HHRLL", "AAALL", "NNACC", "NNACC"]
+    for r in rows:
+        assert r.r_score == (1 if r.recency_days is None else 6 - score("recency_days", r.recency_days))
+        assert (r.f_score, r.m_score) == (score("frequency", r.frequency), score("monetary", r.monetary))
+        assert r.segment == names[grid[r.r_score - 1][r.f_score - 1]]
+    assert len({r.segment for r in rows}) > 3

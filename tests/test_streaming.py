@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
+from shoplens.sources.tables import INVOICE_LINES_SCHEMA
+from shoplens.streaming import invoices
 from shoplens.streaming import weblogs as log_streams
 
 
@@ -45,3 +49,38 @@ def test_hour_windows_drop_lines_behind_the_watermark(spark, scratch_dir):
         op.get("numRowsDroppedByWatermark", 0) for p in q.recentProgress for op in p.get("stateOperators", [])
     )
     assert dropped == 1
+
+
+def test_tables_without_a_good_row_are_empty(spark, scratch_dir):
+    logs, lines, out = (os.path.join(scratch_dir, n) for n in ("logs", "lines", "out"))
+    os.makedirs(logs)
+    with open(os.path.join(logs, "part-0.log"), "w", encoding="utf-8") as f:
+        f.write("not a log line\n")
+    for query in log_streams.start_curate_stream(spark, logs, f"{out}/hits", f"{out}/bad", f"{out}/p1"):
+        query.awaitTermination()
+    hits = log_streams.read_hits(spark, f"{out}/hits")
+    assert (hits.count(), hits.columns[0], dict(hits.dtypes)["day"]) == (0, "ip", "date")
+    assert spark.read.parquet(f"{out}/bad").count() == 1
+
+    log_streams.start_window_counts_stream(spark, logs, f"{out}/windows", f"{out}/p2").awaitTermination()
+    assert log_streams.read_window_counts(spark, f"{out}/windows").count() == 0
+
+    # A made-up invoice line without a date.
+    row = ("1", "1", None, 2, None, 1.5, None, "Peru")
+    spark.createDataFrame([row], INVOICE_LINES_SCHEMA).write.parquet(lines)
+    invoices.start_invoice_file_ingest(spark, lines, f"{out}/curated", f"{out}/rejects", f"{out}/p3").awaitTermination()
+    curated = invoices.read_ingested(spark, f"{out}/curated")
+    assert (curated.count(), tuple(curated.columns)) == (0, invoices.INGESTED_COLUMNS)
+    assert [r.reason for r in spark.read.parquet(f"{out}/rejects").collect()] == ["bad_date"]
+
+
+def test_a_new_checkpoint_needs_a_new_table(spark, scratch_dir):
+    lines, table = f"{scratch_dir}/lines", f"{scratch_dir}/table"
+    # A made-up invoice line.
+    row = ("1", "1", None, 2, None, 1.5, None, "Peru")
+    spark.createDataFrame([row], INVOICE_LINES_SCHEMA).write.parquet(lines)
+    for _ in range(2):
+        invoices.start_invoice_totals_stream(spark, lines, table, f"{scratch_dir}/progress").awaitTermination()
+    with pytest.raises(ValueError, match="begin a new table"):
+        invoices.start_invoice_totals_stream(spark, lines, table, f"{scratch_dir}/other")
+    assert [r.TotalQuantity for r in invoices.read_invoice_totals(spark, table).collect()] == [2]
