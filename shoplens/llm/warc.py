@@ -33,6 +33,9 @@ COMPRESSION = 4
 # A new archive is begun once the current one holds this much, compressed.
 ARCHIVE_BYTES = 256 << 20
 
+# Stands for the id of a page without one.
+UNNUMBERED = "none"
+
 DIGEST_HEADER = "WARC-Payload-Digest"
 RECORD_COLUMNS = "record_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -42,7 +45,7 @@ def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def page_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record of a page: a response, or a revisit that names an earlier response.
 
     A revisit keeps the HTTP headers, which give the payload's length, and
@@ -54,7 +57,7 @@ def page_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <urn:page:{UNNUMBERED if page_id is None else page_id}>",
         f"WARC-Target-URI: {address}",
         f"{DIGEST_HEADER}: sha1:{sha1_base32(payload)}",
         "Content-Type: application/http; msgtype=response",
@@ -194,8 +197,9 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     return stored(_one_per_task(archives).mapInArrow(rewrite, "path string, index string, records long"), "warc")
 
 
-def _page_number(urn: str) -> int:
-    return int(urn.rpartition(":")[2].rstrip(">"))
+def _page_number(urn: str) -> int | None:
+    number = urn.rpartition(":")[2].rstrip(">")
+    return None if number == UNNUMBERED else int(number)
 
 
 def read_page(member: bytes) -> dict[str, Any]:
@@ -246,12 +250,14 @@ def with_revisits(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     are grouped, with copies combined before the shuffle.
     """
     html = F.coalesce("html", F.lit(""))
-    digests = pages.where(F.octet_length(html) >= min_revisit_bytes).select(
-        F.col("page_id").alias("copy_id"), F.unhex(F.sha1(html)).alias("digest")
-    )
+    keyed = pages.select("page_id", "url", "html", F.unhex(F.sha1(html)).alias("digest"))
+    digests = keyed.where(F.octet_length(html) >= min_revisit_bytes).select(F.col("page_id").alias("copy_id"), "digest")
     first = digests.groupBy("digest").agg(F.min("copy_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = digests.join(first, "digest").where("copy_id > refers_to").select("copy_id", "refers_to")
-    return pages.join(copies, F.col("page_id") == F.col("copy_id"), "left").select("page_id", "url", "html", "refers_to")
+    # Repeated rows are listed once, or the join would repeat them again.
+    copies = digests.join(first, "digest").where("copy_id > refers_to").groupBy("copy_id", F.col("digest").alias("copied"))
+    copies = copies.agg(F.min("refers_to").alias("refers_to"))
+    same = (F.col("page_id") == F.col("copy_id")) & (F.col("digest") == F.col("copied"))
+    return keyed.join(copies, same, "left").select("page_id", "url", "html", "refers_to")
 
 
 def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> DataFrame:
@@ -259,7 +265,9 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are
     ignored, a NULL or empty html is an empty payload and a NULL url an
-    empty address. Page ids must be unique and not NULL, as record ids are.
+    empty address. Every row becomes one record: a page without an id is
+    always a response with a NULL ``record_id``, and rows that share the
+    smallest id of their payload are all responses.
     Returns one row per record: ``record_id``, ``payload_bytes``,
     ``payload_digest``, ``record_type`` and ``refers_to``.
     """

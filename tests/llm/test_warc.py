@@ -37,6 +37,13 @@ def test_short_payloads_stay_responses(spark, scratch_dir):
     assert {r.record_id for r in rows if r.record_type == "revisit"} == {4}
 
 
+def test_missing_and_repeated_ids(spark, scratch_dir):
+    rows = [(1, "u", "same"), (1, "u", "same"), (5, "v", "same"), (5, "v", "same"), (5, "w", "other"), (None, "x", "same"), (None, None, None)]
+    found = [(r.record_id, r.payload_bytes, r.refers_to) for r in warc.archive_pages(pages(spark, rows), scratch_dir).collect()]
+    expected = [(1, 4, None), (1, 4, None), (5, 4, 1), (5, 4, 1), (5, 5, None), (None, 4, None), (None, 0, None)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_index_points_at_gzip_members(spark, scratch_dir):
     written = warc.write_archives(warc.with_revisits(pages(spark, ROWS)), scratch_dir, archive_bytes=1000)
     old = [gzip.open(r.path.removeprefix("file:")).read() for r in written.collect()]
