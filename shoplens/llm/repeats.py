@@ -39,6 +39,9 @@ from shoplens.llm.tables import stored
 # split; each part gets the head's text.
 GROUP_DOCUMENTS = 1024
 
+# Parts that the places of one frequent window are dealt to; one bit of a long each.
+WINDOW_PARTS = 64
+
 # Bytes of text a task compares at once.
 SHARD_BYTES = 2 << 20
 
@@ -236,15 +239,20 @@ def repeated_windows(
         .mapInArrow(compared, FOUND_SCHEMA),
         "repeat-found",
     )
-    rest = found.where("window_hash IS NOT NULL")
+    rest = found.where("window_hash IS NOT NULL").withColumn(
+        "part", F.pmod(F.xxhash64("id", "first"), F.lit(WINDOW_PARTS)).cast("int")
+    )
     window = ["window_hash", "anchor_hash"]
     # A head is compared in several parts, so one place can be listed more than once: places count, not rows.
     again = rest.groupBy(*window).agg(
-        F.min("id").alias("smallest"), F.max("id").alias("largest"), F.min("first").alias("low"), F.max("first").alias("high")
+        F.min("id").alias("smallest"), F.max("id").alias("largest"), F.min("first").alias("low"), F.max("first").alias("high"),
+        F.expr("bit_or(shiftleft(1L, part))").alias("parts"),
     )
     again = again.where("largest > smallest" if across_only else "largest > smallest OR high > low")
-    again = again.drop("largest", "low", "high")
-    late = rest.join(again, window)
+    # One row for each part that a window has, so that no task joins all places of a frequent one.
+    used = F.filter(F.sequence(F.lit(0), F.lit(WINDOW_PARTS - 1)), lambda part: F.getbit("parts", part) == 1)
+    again = again.select(*window, "smallest", F.explode(used).alias("part"))
+    late = rest.join(again, [*window, "part"])
     if across_only:
         late = late.where("id > smallest")
     return found.where("window_hash IS NULL").select("id", "first", "last").unionByName(late.select("id", "first", "last"))

@@ -80,6 +80,22 @@ def test_earlier_passages(make_docs, monkeypatch, window, gram, documents):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == without_earlier_passages(texts(2), window)
 
 
+def test_a_passage_in_very_many_documents(make_docs):
+    draw = random.Random(6)
+
+    def some(count):
+        return " ".join("".join(draw.choice("abcdefgh") for _ in range(4)) for _ in range(count))
+
+    # The passage ends in a part that only the copies share, so the first document does not hold all of it.
+    passage, end = some(20), some(20)
+    rows = [(i, f"{some(5)} {passage} {end if i else some(20)} {some(5)}") for i in range(400)]
+    found = fm_dedup.remove_repeated_passages(make_docs(rows)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == without_earlier_passages(rows, 13)
+    found = suffix_dedup.remove_repeated_bytes(make_docs(rows), window=60).collect()
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found}
+    assert got == without_repeated_bytes(rows, 60)
+
+
 def test_empty_tables_and_missing_ids(make_docs):
     assert suffix_dedup.remove_repeated_bytes(make_docs([])).count() == 0
     assert fm_dedup.remove_repeated_passages(make_docs([])).count() == 0
