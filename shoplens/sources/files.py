@@ -36,7 +36,36 @@ EXACT_CSV_WRITE_OPTIONS = {
 }
 
 
-def _csv_reader(spark: SparkSession, null_value: str | None, multi_line: bool, header: bool = True):
+# A complete quoted field, and a quoted field that its line does not complete.
+_QUOTED_FIELD = r'(?:^|(?<=,))"[^"]*+(?:""[^"]*+)*+"(?=,|\r?$)'
+_OPEN_FIELD = r'(?:^|,)"'
+
+
+def _one_line_per_record(spark: SparkSession, path: str) -> bool:
+    """Whether reading these CSV files line by line gives the same records as reading them whole.
+
+    It does unless a quoted field goes on in the next line, line ends are
+    mixed, a line holds only white space or a header line comes again
+    further down. One pass over the lines tells, in as many tasks as the
+    files have splits.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    first = lines.select("value").first()
+    if first is None:
+        return False
+    value = F.col("value")
+    open_field = value.contains('"') & F.regexp_replace(value, _QUOTED_FIELD, "").rlike(_OPEN_FIELD)
+    stray = value.rlike(r"(?s)\r.") | value.rlike(r"^[\x00-\x20]+$")
+    found = lines.agg(
+        F.max(open_field | stray).alias("broken"),
+        F.count_distinct(value.endswith("\r")).alias("line_ends"),
+        F.count_if(value == first.value).alias("headers"),
+    ).first()
+    return not found.broken and found.line_ends == 1 and found.headers <= len(lines.inputFiles())
+
+
+def _csv_reader(spark: SparkSession, path: str, null_value: str | None, multi_line: bool, header: bool = True):
+    multi_line = multi_line and not _one_line_per_record(spark, path)
     reader = (
         spark.read.option("header", str(header).lower())
         .option("ignoreLeadingWhiteSpace", "false")
@@ -79,11 +108,11 @@ def read_csv_declared(
 
     ``null_value`` is the text that means NULL; by default only an empty
     unquoted field does, so a text such as ``NA`` stays text. Set
-    ``multi_line`` when quoted fields may hold line breaks (files are then
-    read whole, one task per file).
+    ``multi_line`` when quoted fields may hold line breaks. Files that do
+    hold some are read whole, one task per file; others are split.
     """
     return _restore_empty_strings(
-        _csv_reader(spark, null_value, multi_line, header)
+        _csv_reader(spark, path, null_value, multi_line, header)
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("timestampNTZFormat", timestamp_format)
         .option("timestampFormat", timestamp_format)
@@ -105,7 +134,7 @@ def read_csv_inferred(
     before the real scan, so declared schemas are preferred for large inputs.
     """
     return _restore_empty_strings(
-        _csv_reader(spark, null_value, multi_line)
+        _csv_reader(spark, path, null_value, multi_line)
         .option("inferSchema", "true")
         .option("samplingRatio", str(sampling_ratio))
         .csv(path)
@@ -117,7 +146,7 @@ def read_csv_strings(
 ) -> DataFrame:
     """Read CSV with a header, every column as text."""
     return _restore_empty_strings(
-        _csv_reader(spark, null_value, multi_line).option("inferSchema", "false").csv(path)
+        _csv_reader(spark, path, null_value, multi_line).option("inferSchema", "false").csv(path)
     )
 
 

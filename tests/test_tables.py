@@ -8,7 +8,7 @@ import pytest
 from oracle import bag
 
 from shoplens.plans import survey
-from shoplens.sources.files import read_csv_strings, read_text_lines
+from shoplens.sources.files import read_csv_inferred, read_csv_strings, read_text_lines
 from shoplens.streaming import invoices
 from shoplens.streaming.tables import newest_rows, save_batch
 
@@ -86,3 +86,22 @@ def test_line_breaks_inside_values(spark, scratch_dir):
     with open(f"{scratch_dir}/a.log", "w", newline="") as f:
         f.write("one\rstill one\ntwo\n")
     assert [r.value for r in read_text_lines(spark, f"{scratch_dir}/a.log").collect()] == ["one\rstill one", "two"]
+
+
+def test_a_large_csv_file_is_split_unless_a_quoted_field_holds_a_line_break(spark, scratch_dir):
+    # Made-up products; some names hold quotes and commas.
+    rows = [(f'{i} "small", blue', str(i), None if i % 3 else "") for i in range(2000)]
+    lines = "".join(f'"{i} ""small"", blue",{i},{"" if i % 3 else chr(34) * 2}\n' for i in range(2000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        for name, more, ends in (("plain", [], "\n"), ("windows", [], "\r\n"), ("broken", [("a\nb", "5\" wide", "x")], "\n")):
+            path = f"{scratch_dir}/{name}.csv"
+            with open(path, "w", encoding="utf-8", newline="") as f:
+                f.write(("name,size,note\n" + lines).replace("\n", ends) + ('"a\nb",5" wide,x\n' if more else ""))
+            got = read_csv_strings(spark, path)
+            assert sorted(map(tuple, got.collect()), key=str) == sorted(rows + more, key=str)
+            assert (got.rdd.getNumPartitions() > 1) == (not more)
+            assert dict(read_csv_inferred(spark, path).dtypes)["size"] == ("string" if more else "int")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
