@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_timestamp
 from shoplens.sources.files import read_parquet_if_exists
-from shoplens.sources.storage import checkpointed, run_folder
+from shoplens.sources.storage import run_folder, saved
 from shoplens.sources.tables import INVOICE_LINES, INVOICE_LINES_SCHEMA, read_table
 
 RAW_COLUMNS = (
@@ -65,20 +65,20 @@ def row_key(cols=RAW_COLUMNS) -> Column:
 
 
 def _checked(lines: DataFrame) -> DataFrame:
-    ts = parse_timestamp("InvoiceDate")
-    price = F.col("UnitPrice").try_cast("decimal(12,2)")
+    """Raw lines with their parsed time and the reason to reject them, if any."""
     reason = (
         F.when(F.col("_ts").isNull(), REJECT_REASONS[0])
         .when(F.col("StockCode").isNull(), REJECT_REASONS[1])
         .when(F.col("UnitPrice").isNull(), REJECT_REASONS[2])
         .when(F.col("UnitPrice") < 0, REJECT_REASONS[3])
-        .when(F.col("_price").isNull(), REJECT_REASONS[4])
+        .when(_price().isNull(), REJECT_REASONS[4])
         .when(F.col("Quantity") == 0, REJECT_REASONS[5])
     )
-    distinct = lines.select(*RAW_COLUMNS).distinct()
-    return distinct.select(
-        "*", row_key().alias("row_key"), ts.alias("_ts"), price.alias("_price")
-    ).withColumn("reason", reason)
+    return lines.withColumn("_ts", parse_timestamp("InvoiceDate")).withColumn("reason", reason)
+
+
+def _price() -> Column:
+    return F.col("UnitPrice").try_cast("decimal(12,2)")
 
 
 def curate_invoice_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,38 +87,73 @@ def curate_invoice_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Good rows have the curated columns plus ``row_key``; rejects keep the
     raw columns, ``row_key`` and ``reason``.
     """
-    return _routed(_checked(lines))
+    checked = _checked(lines.select(*RAW_COLUMNS).distinct())
+    return _typed(checked.where(F.col("reason").isNull())), _rejects(checked)
 
 
-def _routed(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    good = checked.where(F.col("reason").isNull()).select(
+def _typed(good: DataFrame) -> DataFrame:
+    return good.select(
         "InvoiceNo",
         F.upper(F.trim("StockCode")).alias("StockCode"),
         "Description",
         "Quantity",
         F.col("_ts").alias("InvoiceDate"),
-        F.col("_price").alias("UnitPrice"),
+        _price().alias("UnitPrice"),
         "CustomerID",
         F.trim("Country").alias("Country"),
         F.col("InvoiceNo").startswith("C").alias("is_cancellation"),
         F.year("_ts").alias("year"),
         F.month("_ts").alias("month"),
-        "row_key",
+        row_key().alias("row_key"),
     )
-    rejects = checked.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "row_key", "reason")
-    return good, rejects
 
 
-def write_curated(good: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write curated lines partitioned by year and month.
+def _rejects(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, row_key().alias("row_key"), "reason")
+
+
+def _staged(lines: DataFrame, line_hash: Column) -> DataFrame:
+    """The checked lines, saved with a 64-bit hash of each.
+
+    A price of minus zero becomes zero, as it equals it.
+    """
+    raw = lines.select(*RAW_COLUMNS).withColumn("UnitPrice", F.col("UnitPrice") + F.lit(0.0))
+    return saved(_checked(raw).withColumn("_hash", line_hash), "checked_invoice_lines")
 
-    With ``overwrite`` only the months present in ``good`` are replaced
+
+def _each_once(staged: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One copy of each staged line, without those whose ``row_key`` is in ``known``.
+
+    Only the hashes of all lines are shuffled. Lines that share theirs with
+    another line are compared in full; the rest, usually nearly all, have no
+    copy anywhere.
+    """
+    hashes = staged.select("_hash")
+    if known is not None:
+        known = known.withColumn("_hash", F.xxhash64("row_key"))
+        hashes = hashes.unionAll(known.select("_hash"))
+    shared = saved(hashes.groupBy("_hash").count().where("count > 1").select("_hash"), "shared_hashes")
+    single = staged.join(shared, "_hash", "left_anti")
+    repeated = staged.join(shared, "_hash", "left_semi").distinct()
+    if known is not None:
+        stored = known.join(shared, "_hash", "left_semi").select("row_key")
+        repeated = repeated.withColumn("row_key", row_key()).join(stored, "row_key", "left_anti").drop("row_key")
+    return single.unionByName(repeated).drop("_hash")
+
+
+def write_curated(checked: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Type the good ones of some checked lines and write them partitioned by year and month.
+
+    With ``overwrite`` only the months present among them are replaced
     (dynamic partition overwrite), so a rerun never duplicates a month and
-    leaves the others as they are.
+    leaves the others as they are. Lines are moved to their month before
+    ``row_key`` is added, which is as long as the rest of a line.
     """
-    balanced = good.hint("rebalance", "year", "month")
+    good = checked.where(F.col("reason").isNull()).drop("reason")
+    balanced = good.withColumns({"year": F.year("_ts"), "month": F.month("_ts")}).hint("rebalance", "year", "month")
     (
-        balanced.write.mode(mode)
+        _typed(balanced)
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
         .parquet(path)
@@ -140,10 +175,10 @@ def invoice_lines_curate(
     base = run_folder(spark, "invoice_lines_curate")
     curated_path = curated_path or f"{base}/curated"
     rejects_path = rejects_path or f"{base}/rejects"
-    good, rejects = _routed(checkpointed(_checked(read_table(spark, data_dir, INVOICE_LINES))))
-    write_curated(good, curated_path)
-    rejects.write.mode("overwrite").parquet(rejects_path)
-    return spark.read.schema(good.schema).parquet(curated_path).select(*CURATED_COLUMNS)
+    checked = _each_once(_staged(read_table(spark, data_dir, INVOICE_LINES), F.xxhash64(*RAW_COLUMNS)))
+    write_curated(checked, curated_path)
+    _rejects(checked).write.mode("overwrite").parquet(rejects_path)
+    return spark.read.schema(_typed(checked).schema).parquet(curated_path).select(*CURATED_COLUMNS)
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
@@ -180,20 +215,20 @@ def ingest_invoice_batch(
     as a restarted stream may, therefore changes nothing.
     """
     spark = batch.sparkSession
-    good, rejects = _routed(checkpointed(_checked(batch)))
-    months = [(r["year"], r["month"]) for r in good.select("year", "month").distinct().collect()]
-    if months:
-        new_good = good
-        stored = read_parquet_if_exists(spark, curated_path)
-        if stored is not None:
-            touched = F.lit(False)
-            for y, m in months:
-                touched = touched | ((F.col("year") == y) & (F.col("month") == m))
-            known = stored.where(touched).select("row_key")
-            new_good = good.join(known, on="row_key", how="left_anti")
-        write_curated(new_good, curated_path, mode="append")
-    new_rejects = rejects
+    staged = _staged(batch, F.xxhash64(row_key()))
+    good = staged.where(F.col("reason").isNull())
+    months = [tuple(r) for r in good.select(F.year("_ts"), F.month("_ts")).distinct().collect()]
+    known = spark.createDataFrame([], "row_key string")
+    stored = read_parquet_if_exists(spark, curated_path)
+    if stored is not None:
+        touched = F.lit(False)
+        for y, m in months:
+            touched = touched | ((F.col("year") == y) & (F.col("month") == m))
+        known = known.unionAll(stored.where(touched).select("row_key"))
     stored_rejects = read_parquet_if_exists(spark, rejects_path)
     if stored_rejects is not None:
-        new_rejects = rejects.join(stored_rejects.select("row_key"), on="row_key", how="left_anti")
-    new_rejects.write.mode("append").parquet(rejects_path)
+        known = known.unionAll(stored_rejects.select("row_key"))
+    new = _each_once(staged, known)
+    if months:
+        write_curated(new, curated_path, mode="append")
+    _rejects(new).write.mode("append").parquet(rejects_path)

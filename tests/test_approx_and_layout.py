@@ -7,6 +7,8 @@ from oracle import assert_matches_sql, duckdb_rows
 from pyspark.sql import functions as F
 
 from shoplens.plans import curation, sales, weblogs
+from shoplens.sources.storage import shared_root
+from shoplens.sources.tables import INVOICE_LINES_SCHEMA
 
 
 def test_sample_keeps_whole_invoices(spark, mid_dir):
@@ -157,3 +159,25 @@ def test_rfm_measures_and_segments(spark, mid_dir):
         assert (r.f_score, r.m_score) == (score("frequency", r.frequency), score("monetary", r.monetary))
         assert r.segment == names[grid[r.r_score - 1][r.f_score - 1]]
     assert len({r.segment for r in rows}) > 3
+
+
+def test_curation_writes_little_beside_its_tables(spark, mid_dir):
+    def written():
+        root = shared_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(root) for f in files)
+
+    before = written()
+    curation.invoice_lines_curate(spark, mid_dir)
+    assert written() - before < 120 * sales.read_invoice_lines(spark, mid_dir).count()
+
+
+def test_lines_that_differ_only_in_the_sign_of_a_zero_price_are_stored_once(spark, scratch_dir):
+    # Made-up invoice lines; the last has no stock code.
+    line = ("1", "7", None, 2, "01-02-2011 9.05", 0.0, None, "Peru")
+    lines = [line, (*line[:5], -0.0, *line[6:]), line, ("2", *line[1:]), ("3", None, *line[2:])]
+    curated, rejects = f"{scratch_dir}/curated", f"{scratch_dir}/rejects"
+    for batch in (lines[:3], lines[1:], lines):
+        df = spark.createDataFrame(batch, INVOICE_LINES_SCHEMA)
+        curation.ingest_invoice_batch(df, curated, rejects)
+    assert sorted(r.InvoiceNo for r in curation.read_curated(spark, curated).collect()) == ["1", "2"]
+    assert [r.InvoiceNo for r in spark.read.parquet(rejects).collect()] == ["3"]
