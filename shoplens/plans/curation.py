@@ -155,6 +155,7 @@ def write_curated(checked: DataFrame, path: str, mode: str = "overwrite") -> Non
         _typed(balanced)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy("year", "month")
         .parquet(path)
     )
