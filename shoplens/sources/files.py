@@ -156,10 +156,13 @@ def write_csv(
     single_file: bool = False,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
     header: bool = True,
+    rows_per_file: int = 250_000,
 ) -> None:
     """Write a DataFrame as CSV, keeping text exactly.
 
-    ``single_file`` writes one part file (one task): only for small exports.
+    A part file has at most ``rows_per_file`` rows: a file with line breaks
+    in quoted fields can only be read whole, by one task. ``single_file``
+    writes one part file (one task): only for small exports.
     """
     out = df.coalesce(1) if single_file else df
     (
@@ -168,6 +171,7 @@ def write_csv(
         .option("header", str(header).lower())
         .option("timestampNTZFormat", timestamp_format)
         .option("timestampFormat", timestamp_format)
+        .option("maxRecordsPerFile", 0 if single_file else rows_per_file)
         .csv(path)
     )
 

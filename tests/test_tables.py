@@ -6,6 +6,7 @@ import os
 
 import pytest
 from oracle import bag
+from pyspark.sql import functions as F
 
 from shoplens.plans import survey
 from shoplens.sources.files import read_csv_inferred, read_csv_strings, read_text_lines
@@ -105,3 +106,14 @@ def test_a_large_csv_file_is_split_unless_a_quoted_field_holds_a_line_break(spar
             assert dict(read_csv_inferred(spark, path).dtypes)["size"] == ("string" if more else "int")
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_written_csv_with_line_breaks_in_values_is_read_by_several_tasks(spark, scratch_dir):
+    from shoplens.sources.files import write_csv
+
+    rows = spark.range(600_000, numPartitions=1).selectExpr("id", "if(id % 1000 = 0, 'two\nlines', 'one') AS note")
+    write_csv(rows, f"{scratch_dir}/notes")
+    got = read_csv_strings(spark, f"{scratch_dir}/notes")
+    sizes = [r["count"] for r in got.groupBy("note", F.input_file_name()).count().collect() if r.note == "one"]
+    assert len(sizes) == 3 and max(sizes) < 250_000
+    assert got.selectExpr("cast(id AS bigint) AS id", "note").exceptAll(rows).isEmpty() and got.count() == 600_000
