cancellation_matches: de-duplicate only the cancelled lines

Symptom: Matching cancellations to their sales shuffled every invoice line twice, about 13 times the size of the table, and wrote all of them to a checkpoint.
Evidence: On 4.2 million lines, removing exact repeats over all eight columns shuffled 236 MB and joining the sales with the cancelled products another 149 MB, for 86 thousand cancellations.
Fix: Only cancelled lines are compared in full and checkpointed; a repeated sale changes no match. Sales are read a second time from the table with five columns, dropped if nothing of their customer and product was cancelled, and only then have their times parsed. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 802 -> 403 s, shuffle 4.31 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.51 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 705 -> 371 MB; at 6 GB of input CPU 4543 -> 1254 s, shuffle 25.57 -> 6.53 GB, spill 11.06 -> 0.00 GB, read 1.87 -> 3.04 GB, longest task 54 -> 27 s, peak JVM execution memory of a task 1208 -> 370 MB; with hot keys, at 1 GB of input CPU 1135 -> 617 s, shuffle 4.62 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.55 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 705 -> 404 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_start, parse_timestamp
 from shoplens.operators.asof import latest_sufficient
+from shoplens.operators.rows import select_where
 from shoplens.plans.sales import read_invoice_lines
 from shoplens.sources.storage import checkpointed
 
@@ -16,28 +17,31 @@ KEYS = ["CustomerID", "code"]
 def cancellation_matches_of(lines: DataFrame) -> DataFrame:
     """Every cancelled line with the latest earlier sale of at least as many units to the same customer.
 
-    Repeated lines count once. Product codes are compared without case and
-    surrounding spaces. Sales of customers and products without a cancellation are never sorted.
+    Repeated lines count once. Only cancelled lines are compared in full for that, as a repeated sale
+    changes no match. Product codes are compared without case and surrounding spaces. Sales of customers
+    and products without a cancellation are dropped before their times are read, and never sorted by them.
     A line without customer, product or time matches nothing.
     """
-    read = lines.select("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country").distinct()
+    lines = lines.select("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
     cancelled = F.col("InvoiceNo").startswith("C")
-    events = read.where(~cancelled | (F.col("Quantity") < 0)).select(
-        "InvoiceNo",
-        "StockCode",
-        "Quantity",
-        "CustomerID",
-        F.upper(F.trim("StockCode")).alias("code"),
-        parse_timestamp("InvoiceDate").alias("at"),
-        F.abs(F.col("Quantity").cast("long")).alias("amount"),
-        F.col("InvoiceNo").alias("name"),
-        cancelled.alias("is_request"),
+    code = F.upper(F.trim("StockCode")).alias("code")
+    at = parse_timestamp("InvoiceDate").alias("at")
+    amount = F.abs(F.col("Quantity").cast("long")).alias("amount")
+    name = F.col("InvoiceNo").alias("name")
+
+    requests = lines.where(cancelled & (F.col("Quantity") < 0)).distinct()
+    requests = checkpointed(
+        requests.select("InvoiceNo", "StockCode", "Quantity", "CustomerID", code, at, amount, name, F.lit(True).alias("is_request"))
     )
-    events = checkpointed(events.where(cancelled | (F.col("Quantity") > 0)))
     complete = F.col("CustomerID").isNotNull() & F.col("code").isNotNull() & F.col("at").isNotNull()
-    wanted = events.where(complete & F.col("is_request")).select(*KEYS).distinct()
-    matched = latest_sufficient(events.where(complete).join(wanted, KEYS, "left_semi"), KEYS, month_start("at"))
-    alone = events.where(~complete & F.col("is_request"))
+    wanted = requests.where(complete).select(*KEYS).distinct()
+
+    sales = lines.where(~cancelled & (F.col("Quantity") > 0)).select("InvoiceNo", "Quantity", "InvoiceDate", "CustomerID", code)
+    sales = sales.join(wanted, KEYS, "left_semi").select(*KEYS, at, amount, name, F.lit(False).alias("is_request"))
+    offers = select_where(sales, F.col("at").isNotNull(), *map(F.col, sales.columns))
+
+    matched = latest_sufficient(requests.where(complete).unionByName(offers, allowMissingColumns=True), KEYS, month_start("at"))
+    alone = requests.where(~complete)
     return matched.unionByName(alone.drop("is_request"), allowMissingColumns=True).select(
         "InvoiceNo",
         "StockCode",

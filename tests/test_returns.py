@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from oracle import assert_matches_sql
@@ -41,6 +42,27 @@ def test_a_sale_of_an_earlier_month_is_found(spark):
     assert [(r.sale_invoice, r.sold_at) for r in returns.cancellation_matches_of(lines).collect()] == [("1", dt.datetime(2009, 11, 30, 8))]
 
 
+def _lines(spark, rows):
+    return spark.createDataFrame(rows, "InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate string, "
+                                       "UnitPrice double, CustomerID bigint, Country string")
+
+
+def test_repeated_lines_and_missing_values(spark):
+    # Made-up lines: exact repeats count once, lines that differ in any column do not.
+    sale, back = ("1", "x", "box", 5, "01-03-2010 8.00", 1.0, 1, "Peru"), ("C1", "X ", "box", -5, "02-03-2010 8.00", 0.0, 1, "Peru")
+    rows = [sale, sale, back, back, (*back[:5], -0.0, *back[6:]), (*back[:2], None, *back[3:]), (*back[:2], None, *back[3:]),
+            (None, *back[1:]), (None, *sale[1:]), ("2", *sale[1:4], "1-3-2010", *sale[5:]), ("C2", *back[1:3], None, *back[4:])]
+    got = [(r.InvoiceNo, r.StockCode, r.sale_invoice) for r in returns.cancellation_matches_of(_lines(spark, rows)).collect()]
+    assert got == [("C1", "X ", "1")] * 2
+
+
+def test_sales_are_read_without_the_columns_that_no_match_needs(spark, small_dir):
+    # Whole lines are compared among cancellations only; sales go straight from the table to the match.
+    plan = returns.cancellation_matches(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    read = {tuple(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)}
+    assert read == {("InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID")}
+
+
 def test_last_known_value_across_periods(spark):
     rows = [("a", 1, "p"), ("a", 2, None), ("a", 11, None), ("a", 12, "q"), ("a", 35, None), ("b", 3, None), ("b", 4, "r"), ("b", 29, None)]
     events = spark.createDataFrame(rows, "who string, at int, value string")
