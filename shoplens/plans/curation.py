invoice_lines_curate: find repeated lines and rejects in one pass

Symptom: Curating the invoice lines read seven times as many rows as the table has.
Evidence: The good lines and the rejects each read all staged lines twice, once for lines without a copy and once for repeated ones, and each removed the copies again. That is four of the seven passes.
Fix: One pass picks the repeated lines and the rejects, removes copies and saves these few lines. The reject table is written from them alone, and the curated table needs one more pass over the staged lines. Incremental loads share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 1126 s, shuffle 2.48 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.83 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5278 -> 4560 s, shuffle 14.85 -> 15.10 GB, spill 0.00 -> 0.00 GB, read 29.11 -> 17.71 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1290 -> 1036 s, shuffle 2.51 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.95 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -121,24 +121,27 @@ def _staged(lines: DataFrame, line_hash: Column) -> DataFrame:
     return saved(_checked(raw).withColumn("_hash", line_hash), "checked_invoice_lines")
 
 
-def _each_once(staged: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """One copy of each staged line, without those whose ``row_key`` is in ``known``.
+def _each_once(staged: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """One copy of each staged line, good ones and rejects apart, without those whose ``row_key`` is in ``known``.
 
     Only the hashes of all lines are shuffled. Lines that share theirs with
     another line are compared in full; the rest, usually nearly all, have no
-    copy anywhere.
+    copy anywhere. One pass picks the lines to compare and the rejects, and
+    saves them for both results; a second one reads the other good lines.
     """
     hashes = staged.select("_hash")
     if known is not None:
         known = known.withColumn("_hash", F.xxhash64("row_key"))
         hashes = hashes.unionAll(known.select("_hash"))
     shared = saved(hashes.groupBy("_hash").count().where("count > 1").select("_hash"), "shared_hashes")
-    single = staged.join(shared, "_hash", "left_anti")
-    repeated = staged.join(shared, "_hash", "left_semi").distinct()
+    picked = staged.join(shared.withColumn("_shared", F.lit(True)), "_hash", "left")
+    picked = picked.where("_shared OR reason IS NOT NULL").drop("_hash", "_shared").distinct()
     if known is not None:
         stored = known.join(shared, "_hash", "left_semi").select("row_key")
-        repeated = repeated.withColumn("row_key", row_key()).join(stored, "row_key", "left_anti").drop("row_key")
-    return single.unionByName(repeated).drop("_hash")
+        picked = picked.withColumn("row_key", row_key()).join(stored, "row_key", "left_anti").drop("row_key")
+    picked = saved(picked, "picked_invoice_lines")
+    single = staged.where("reason IS NULL").join(shared, "_hash", "left_anti").drop("_hash")
+    return single.unionByName(picked.where("reason IS NULL")), picked.where("reason IS NOT NULL")
 
 
 def write_curated(checked: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -176,10 +179,10 @@ def invoice_lines_curate(
     base = run_folder(spark, "invoice_lines_curate")
     curated_path = curated_path or f"{base}/curated"
     rejects_path = rejects_path or f"{base}/rejects"
-    checked = _each_once(_staged(read_table(spark, data_dir, INVOICE_LINES), F.xxhash64(*RAW_COLUMNS)))
-    write_curated(checked, curated_path)
-    _rejects(checked).write.mode("overwrite").parquet(rejects_path)
-    return spark.read.schema(_typed(checked).schema).parquet(curated_path).select(*CURATED_COLUMNS)
+    good, rejects = _each_once(_staged(read_table(spark, data_dir, INVOICE_LINES), F.xxhash64(*RAW_COLUMNS)))
+    write_curated(good, curated_path)
+    _rejects(rejects).write.mode("overwrite").parquet(rejects_path)
+    return spark.read.schema(_typed(good).schema).parquet(curated_path).select(*CURATED_COLUMNS)
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
@@ -229,7 +232,7 @@ def ingest_invoice_batch(
     stored_rejects = read_parquet_if_exists(spark, rejects_path)
     if stored_rejects is not None:
         known = known.unionAll(stored_rejects.select("row_key"))
-    new = _each_once(staged, known)
+    good, rejects = _each_once(staged, known)
     if months:
-        write_curated(new, curated_path, mode="append")
-    _rejects(new).write.mode("append").parquet(rejects_path)
+        write_curated(good, curated_path, mode="append")
+    _rejects(rejects).write.mode("append").parquet(rejects_path)

@@ -181,3 +181,14 @@ def test_lines_that_differ_only_in_the_sign_of_a_zero_price_are_stored_once(spar
         curation.ingest_invoice_batch(df, curated, rejects)
     assert sorted(r.InvoiceNo for r in curation.read_curated(spark, curated).collect()) == ["1", "2"]
     assert [r.InvoiceNo for r in spark.read.parquet(rejects).collect()] == ["3"]
+
+
+def test_rejects_are_found_without_reading_all_lines_again(spark):
+    # Made-up invoice lines: good ones and rejects, one of each kind repeated, with missing values.
+    good, bad = ("1", "7", None, 2, "01-02-2011 9.05", 1.5, None, "Peru"), ("2", None, "", 2, "01-02-2011 9.05", 1.5, None, None)
+    lines = [good, good, ("3", *good[1:]), bad, bad, ("4", *bad[1:]), (None, *bad[1:]), (None, *good[1:])]
+    staged = curation._staged(spark.createDataFrame(lines, INVOICE_LINES_SCHEMA), F.xxhash64(*curation.RAW_COLUMNS))
+    once, rejects = curation._each_once(staged)
+    assert sorted(str(r.InvoiceNo) for r in once.collect()) == ["1", "3", "None"]
+    assert sorted(str(r.InvoiceNo) for r in rejects.collect()) == ["2", "4", "None"]
+    assert not set(staged.inputFiles()) & set(rejects.inputFiles())
