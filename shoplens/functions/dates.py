invoice_files_incremental_ingest: read each line's time once

Symptom: Taking in invoice files recomputes results: the time text of every line was matched and parsed twice.
Evidence: One parse only tested whether the time exists, and a second one gave its value. Reading the times of 4.2 million lines took 3.7 s on six cores, against 0.2 s for reading the column.
Fix: After the check of its shape, the time is built from its fields in one step, which gives NULL for a time that does not exist. Curation, cancellation matches and the country history use the same function. Its format argument, which no job used, is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1838 -> 1471 s, shuffle 3.29 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 11.85 -> 7.89 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7756 -> 6496 s, shuffle 19.74 -> 20.32 GB, spill 0.00 -> 0.00 GB, read 76.74 -> 50.66 GB, longest task 63 -> 50 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1653 -> 1440 s, shuffle 3.32 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 12.01 -> 7.99 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -29,13 +29,18 @@ def _shaped(col: Column | str, fmt: str) -> Column:
     return F.when(c.rlike(_SHAPES[fmt]), c) if fmt in _SHAPES else c
 
 
-def parse_timestamp(col: Column | str, fmt: str = INVOICE_DATE_FORMAT) -> Column:
-    """Parse text with a datetime pattern into ``timestamp_ntz``; NULL if it does not parse.
+def parse_timestamp(col: Column | str) -> Column:
+    """Read the shop's invoice timestamp into ``timestamp_ntz``; NULL if the text is not one.
 
     The wall-clock time is kept as written, whatever the session time zone.
+    It is built from its fields, as Spark has no pattern parser for this type
+    that gives NULL for a time that does not exist.
     """
-    c = _shaped(col, fmt)
-    return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
+    c = as_col(col)
+    day, month, year = F.substring(c, 1, 2), F.substring(c, 4, 2), F.substring(c, 7, 4)
+    hour, minute = F.substring_index(F.substring(c, 12, 5), ".", 1), F.substring(c, -2, 2)
+    fields = [part.cast("int") for part in (year, month, day, hour, minute)]
+    return F.when(c.rlike(_SHAPES[INVOICE_DATE_FORMAT]), F.try_make_timestamp_ntz(*fields, F.lit(0)))
 
 
 def strictly(parsed: Column, source: Column | str, what: str) -> Column:

@@ -50,3 +50,23 @@ def test_text_that_only_looks_right_is_not_parsed(spark):
     assert [r[2] for r in got[4:]] == ["Unknown", "Female"]
     classify = make_classifier(GENDER_RULES)
     assert [classify(r) for r in rows[4:]] == ["Unknown", "Female"]
+
+
+def test_invoice_times_are_read_once_and_as_written(spark):
+    import datetime as dt
+
+    from shoplens.functions.dates import parse_timestamp
+
+    # The first time falls in a daylight-saving gap of New York.
+    read = {"14-03-2010 2.30": dt.datetime(2010, 3, 14, 2, 30), "29-02-2012 09.05": dt.datetime(2012, 2, 29, 9, 5), "31-12-9999 23.59": dt.datetime(9999, 12, 31, 23, 59)}
+    wrong = ["29-02-2011 9.05", "00-01-2011 9.05", "01-13-2011 9.05", "01-01-2011 24.00", "01-01-2011 9.60", "1-1-2011 9.05",
+             "01-01-2011 9.05 ", "01-01-2011 9.05\n", "01-01-2011 9:05", "01-01-2011", "", None]
+    df = spark.createDataFrame([(s,) for s in [*read, *wrong]], "s string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        parsed = df.select("s", parse_timestamp("s").alias("at"))
+        assert {r.s: r["at"] for r in parsed.collect()} == read | dict.fromkeys(wrong)
+        assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
